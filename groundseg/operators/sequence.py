@@ -56,6 +56,17 @@ def _order_key(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
 
 
+def _join_carry(d: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join a per-(key, bucket) summary back onto the rows; null keys match null keys."""
+    renamed = summary.select(
+        *[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)],
+        F.col(BUCKET).alias("_sb"),
+        *[c for c in summary.columns if c not in keys and c != BUCKET],
+    )
+    cond = [d[k].eqNullSafe(renamed[f"_sk{i}"]) for i, k in enumerate(keys)] + [d[BUCKET] == renamed["_sb"]]
+    return d.join(renamed, cond, "left").drop(*[f"_sk{i}" for i in range(len(keys))], "_sb")
+
+
 def _window(keys, order):
     return Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
 
@@ -73,7 +84,7 @@ def neighbours(
     Adds ``prev_<c>`` for ``c`` in ``prev``, ``next_<c>`` for ``c`` in ``nxt``,
     ``has_prev``/``has_next`` and ``seq_idx``, the 1-based position of the row
     in its key's history.  ``order[0]`` must be the timestamp the buckets are
-    cut from; the rest break ties.  Keys must not be null.
+    cut from; the rest break ties.
     """
     keys = _keys(key)
     d = _ensure_bucket(df, order[0], bucket_seconds)
@@ -101,7 +112,7 @@ def neighbours(
             F.coalesce(F.sum("_n").over(sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         )
     )
-    d = d.join(summary, [*keys, BUCKET], "left")
+    d = _join_carry(d, summary, keys)
     first = F.col("_pos") == 1
     cols = {}
     for c in prev:
@@ -168,7 +179,7 @@ def running(
         cols[name] = F.last(f"_in_{name}", ignorenulls=True).over(before)
     for name in last_upto:
         cols[name] = F.last(f"_in_{name}", ignorenulls=True).over(upto)
-    d = d.withColumns(cols).join(summary, [*keys, BUCKET], "left")
+    d = _join_carry(d.withColumns(cols), summary, keys)
     out = {}
     for name in sums:
         out[name] = F.col(name) + F.coalesce(F.col(f"_carry_{name}"), F.lit(0))
