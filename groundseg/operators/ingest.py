@@ -76,7 +76,7 @@ def _without_overflow(msg: Column, text: Column) -> Column:
     )
 
 
-def parse_envelope(raw: DataFrame) -> DataFrame:
+def parse_envelope(raw: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Parse each message value into the eight wire fields, keeping the routing columns.
 
     The value is read as UTF-8 JSON: keys match exactly, unknown keys are
@@ -84,6 +84,7 @@ def parse_envelope(raw: DataFrame) -> DataFrame:
     object is ignored, and anything that is not an object gives all fields null.
     ``timestamp_utc`` stays text.  The parse sits in a generator so that later
     filters on parsed fields cannot be pushed below it and re-parse the JSON.
+    ``carry`` names extra input columns passed through unchanged.
     """
     text = _value_text()
     msg = F.from_json(text, WIRE, {"mode": "PERMISSIVE"})
@@ -93,8 +94,9 @@ def parse_envelope(raw: DataFrame) -> DataFrame:
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("kafka_timestamp"),
+        *[F.col(c) for c in carry],
     )
-    return raw.select(F.inline(F.array(parsed))).select("m.*", *ROUTING_COLUMNS)
+    return raw.select(F.inline(F.array(parsed))).select(*carry, "m.*", *ROUTING_COLUMNS)
 
 
 def cast_event_time(df: DataFrame) -> DataFrame:

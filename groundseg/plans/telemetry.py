@@ -114,3 +114,119 @@ def downlink_pass_forecast(spark: SparkSession, data_dir: str, horizon_h: float
     """Each satellite's downlink windows in the next day, from its latest phase and period."""
     latest = telemetry.latest_status(_bronze(spark, data_dir))
     return orbit.downlink_windows(latest, read_table(spark, data_dir, "satellite_registry"), horizon_h)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, used to test them.
+
+_DISTINCT_ORDERED = """
+WITH d AS (SELECT DISTINCT * FROM telemetry_bronze),
+o AS (
+  SELECT satellite_id, timestamp_utc, state, orbital.phase_rad AS phase, power.battery_v AS battery_v,
+         power.solar_w AS solar_w, power.consumption_w AS consumption_w,
+         lag(state) OVER w AS prev_state, lead(state) OVER w AS next_state,
+         lead(timestamp_utc) OVER w AS next_ts, row_number() OVER w AS idx,
+         count(*) OVER (PARTITION BY satellite_id) AS n
+  FROM d
+  WINDOW w AS (PARTITION BY satellite_id ORDER BY timestamp_utc, state NULLS FIRST, orbital.phase_rad NULLS FIRST)
+)
+"""
+
+SATELLITE_DAY_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM telemetry_bronze)
+SELECT satellite_id, CAST(timezone('UTC', timestamp_utc) AS DATE) AS day,
+       count(*) AS records,
+       count(*) FILTER (WHERE state = 'NOMINAL') AS nominal,
+       count(*) FILTER (WHERE state = 'ECLIPSE') AS eclipse,
+       count(*) FILTER (WHERE state = 'SAFE_MODE') AS safe_mode,
+       count(*) FILTER (WHERE state = 'DOWNLINK_PASS') AS downlink,
+       min(power.battery_v) FILTER (WHERE NOT isnan(power.battery_v)) AS min_battery_v,
+       max(power.battery_v) FILTER (WHERE NOT isnan(power.battery_v)) AS max_battery_v,
+       avg(power.battery_v) FILTER (WHERE NOT isnan(power.battery_v)) AS avg_battery_v,
+       max(thermal.cpu_temp_c) FILTER (WHERE NOT isnan(thermal.cpu_temp_c)) AS max_cpu_temp_c,
+       CAST(sum(coalesce(len(payload_packets), 0)) AS BIGINT) AS packets
+FROM d GROUP BY 1, 2
+"""
+
+LATEST_FLEET_STATUS_SQL = """
+SELECT satellite_id, timestamp_utc, state, power.battery_v AS battery_v, thermal.cpu_temp_c AS cpu_temp_c,
+       orbital.phase_rad AS phase_rad
+FROM telemetry_bronze
+QUALIFY row_number() OVER (PARTITION BY satellite_id
+        ORDER BY timestamp_utc DESC, state DESC NULLS LAST, orbital.phase_rad DESC NULLS LAST) = 1
+"""
+
+STATE_DWELL_SUMMARY_SQL = _DISTINCT_ORDERED + """
+SELECT satellite_id, state, count(*) AS records,
+       CAST(sum(CASE WHEN next_ts IS NULL THEN 0.0 ELSE (epoch_us(next_ts) - epoch_us(timestamp_utc)) / 1e6 END) AS DOUBLE) AS dwell_s,
+       count(*) FILTER (WHERE idx = 1 OR prev_state IS DISTINCT FROM state) AS runs
+FROM o WHERE state IS NOT NULL GROUP BY 1, 2
+"""
+
+_RUNS = """
+, r AS (
+  SELECT *, sum(CASE WHEN state = '{state}' AND (idx = 1 OR prev_state IS DISTINCT FROM state) THEN 1 ELSE 0 END)
+            OVER (PARTITION BY satellite_id ORDER BY idx) AS run
+  FROM o
+), g AS (
+  SELECT satellite_id, run, min(timestamp_utc) AS start_ts, max(timestamp_utc) AS end_ts, count(*) AS records,
+         min(idx) AS first_idx, max(idx) AS last_idx, max(n) AS n, arg_max_null(next_state, idx) AS next_state,
+         min(battery_v) FILTER (WHERE NOT isnan(battery_v)) AS min_battery_v
+  FROM r WHERE state = '{state}' GROUP BY 1, 2
+)
+"""
+
+SAFE_MODE_EPISODES_SQL = _DISTINCT_ORDERED + _RUNS.format(state="SAFE_MODE") + """
+SELECT satellite_id, start_ts, end_ts, records, first_idx > 1 AND last_idx < n AS complete,
+       CASE WHEN last_idx < n THEN next_state END AS recovered_to,
+       CASE WHEN first_idx > 1 AND last_idx < n THEN records = 30 END AS length_ok
+FROM g
+"""
+
+ECLIPSE_INTERVALS_SQL = _DISTINCT_ORDERED + _RUNS.format(state="ECLIPSE") + """
+SELECT satellite_id, start_ts, end_ts, (epoch_us(end_ts) - epoch_us(start_ts)) / 1e6 AS duration_s,
+       records, min_battery_v
+FROM g
+"""
+
+ENERGY_BALANCE_DAILY_SQL = _DISTINCT_ORDERED + """
+, e AS (
+  SELECT satellite_id, CAST(timezone('UTC', timestamp_utc) AS DATE) AS day,
+         CASE WHEN next_ts IS NULL THEN 0.0 ELSE (epoch_us(next_ts) - epoch_us(timestamp_utc)) / 1e6 END AS dwell,
+         CASE WHEN solar_w IS NULL OR isnan(solar_w) THEN 0.0 ELSE solar_w END AS s,
+         CASE WHEN consumption_w IS NULL OR isnan(consumption_w) THEN 0.0 ELSE consumption_w END AS c
+  FROM o
+)
+SELECT satellite_id, day, sum(s * dwell / 3600.0) AS solar_wh, sum(c * dwell / 3600.0) AS load_wh,
+       sum(s * dwell / 3600.0) - sum(c * dwell / 3600.0) AS net_wh
+FROM e GROUP BY 1, 2
+"""
+
+_TRACK = """
+SELECT b.satellite_id, b.timestamp_utc,
+       round(degrees(asin(sin(radians({inc})) * sin(b.orbital.phase_rad))), 4) AS lat,
+       round(degrees(atan2(cos(radians({inc})) * sin(b.orbital.phase_rad), cos(b.orbital.phase_rad))), 4) AS lon,
+       round(sqrt(398600.0 / (6371.0 + b.orbital.altitude_km)), 3) AS speed,
+       round(CASE WHEN b.orbital.phase_rad + 2 * pi() * {dt} / {period} >= 0
+                  THEN fmod(b.orbital.phase_rad + 2 * pi() * {dt} / {period}, 2 * pi())
+                  ELSE fmod(fmod(b.orbital.phase_rad + 2 * pi() * {dt} / {period}, 2 * pi()) + 2 * pi(), 2 * pi()) END, 6)
+         AS next_phase
+FROM telemetry_bronze b {join}
+"""
+
+GROUND_TRACK_SQL = _TRACK.format(inc="53.0", dt="1.0", period="5760.0", join="")
+
+GROUND_TRACK_REGISTRY_SQL = _TRACK.format(
+    inc="r.inclination_deg", dt="r.tick_s", period="r.period_s",
+    join="LEFT JOIN satellite_registry r ON b.satellite_id = r.satellite_id",
+)
+
+ORBIT_ZONES_SQL = """
+SELECT satellite_id, timestamp_utc,
+       CASE WHEN orbital.phase_rad IS NULL THEN NULL
+            ELSE NOT isnan(orbital.phase_rad) AND orbital.phase_rad BETWEEN 0.64 * pi() AND 1.36 * pi() END AS in_eclipse,
+       CASE WHEN orbital.phase_rad IS NULL THEN NULL
+            ELSE NOT isnan(orbital.phase_rad) AND (orbital.phase_rad < 0.1 OR orbital.phase_rad > 2 * pi() - 0.1) END
+         AS in_downlink
+FROM telemetry_bronze
+"""
+
