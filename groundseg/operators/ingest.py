@@ -82,21 +82,30 @@ def parse_envelope(raw: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> D
     The value is read as UTF-8 JSON: keys match exactly, unknown keys are
     ignored, a wrongly typed or overflowing field is null, text after a complete
     object is ignored, and anything that is not an object gives all fields null.
-    ``timestamp_utc`` stays text.  The parse sits in a generator so that later
-    filters on parsed fields cannot be pushed below it and re-parse the JSON.
-    ``carry`` names extra input columns passed through unchanged.
+    ``timestamp_utc`` stays text.  ``carry`` names extra input columns passed
+    through unchanged.
+
+    The JSON is parsed once, in a projection; the clean-up of the parsed
+    struct then runs inside a generator, which the optimizer neither merges
+    into that projection nor lets later filters on parsed fields slip below,
+    so no plan parses a message twice.
     """
     text = _value_text()
-    msg = F.from_json(text, WIRE, {"mode": "PERMISSIVE"})
-    parsed = F.struct(
-        _without_overflow(msg, text).alias("m"),
+    parsed = raw.select(
+        F.from_json(text, WIRE, {"mode": "PERMISSIVE"}).alias("_msg"),
+        F.col("value"),
         F.col("topic"),
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("kafka_timestamp"),
         *[F.col(c) for c in carry],
     )
-    return raw.select(F.inline(F.array(parsed))).select(*carry, "m.*", *ROUTING_COLUMNS)
+    row = F.struct(
+        _without_overflow(F.col("_msg"), _value_text()).alias("m"),
+        *[F.col(c) for c in ROUTING_COLUMNS],
+        *[F.col(c) for c in carry],
+    )
+    return parsed.select(F.inline(F.array(row))).select(*carry, "m.*", *ROUTING_COLUMNS)
 
 
 def cast_event_time(df: DataFrame) -> DataFrame:
@@ -145,17 +154,16 @@ def quarantine(raw: DataFrame) -> DataFrame:
     text = _value_text()
     probe = F.from_json(text, _PROBE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     msg = F.from_json(text, WIRE, {"mode": "PERMISSIVE"})
+    d = raw.select(
+        "partition", "offset", "key", "value", F.col("timestamp").alias("kafka_timestamp"),
+        probe.alias("probe"), msg.alias("msg"),
+    )
     row = F.struct(
-        F.col("partition"),
-        F.col("offset"),
-        F.col("key"),
-        F.col("value"),
-        F.col("timestamp").alias("kafka_timestamp"),
-        probe.alias("probe"),
-        msg["satellite_id"].alias("sid"),
-        msg["timestamp_utc"].alias("ts_text"),
+        *[F.col(c) for c in ("partition", "offset", "key", "value", "kafka_timestamp", "probe")],
+        F.col("msg.satellite_id").alias("sid"),
+        F.col("msg.timestamp_utc").alias("ts_text"),
     )
-    d = raw.select(F.inline(F.array(row))).withColumn("ts", parse_iso_utc("ts_text"))
+    d = d.select(F.inline(F.array(row))).withColumn("ts", parse_iso_utc("ts_text"))
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("null_value"))
         .when(F.col("probe").isNull() | F.col("probe._corrupt_record").isNotNull(), F.lit("not_json_object"))
