@@ -27,9 +27,11 @@ def ground_track(
     The parameters may be numbers or columns (per-satellite values).
     """
     phase = F.col("orbital.phase_rad")
+    keep = [c for c in ("_known",) if c in bronze.columns]
     return bronze.select(
         "satellite_id",
         "timestamp_utc",
+        *keep,
         geo.latitude_deg(phase, inclination_deg).alias("lat"),
         geo.longitude_deg(phase, inclination_deg).alias("lon"),
         geo.orbital_speed_km_s(F.col("orbital.altitude_km")).alias("speed"),
@@ -50,7 +52,8 @@ def ground_track_registry(bronze: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("tick_s").alias("_tick"),
     )
     j = bronze.join(reg, bronze["satellite_id"] == reg["_rid"], "left")
-    return ground_track(j, F.col("_inc"), F.col("_period"), F.col("_tick"))
+    track = ground_track(j.withColumn("_known", F.col("_rid").isNotNull()), F.col("_inc"), F.col("_period"), F.col("_tick"))
+    return track.withColumn("speed", F.when(F.col("_known"), F.col("speed"))).drop("_known")
 
 
 def orbit_zones(bronze: DataFrame) -> DataFrame:

@@ -205,7 +205,7 @@ _TRACK = """
 SELECT b.satellite_id, b.timestamp_utc,
        round(degrees(asin(sin(radians({inc})) * sin(b.orbital.phase_rad))), 4) AS lat,
        round(degrees(atan2(cos(radians({inc})) * sin(b.orbital.phase_rad), cos(b.orbital.phase_rad))), 4) AS lon,
-       round(sqrt(398600.0 / (6371.0 + b.orbital.altitude_km)), 3) AS speed,
+       CASE WHEN {known} THEN round(sqrt(398600.0 / (6371.0 + b.orbital.altitude_km)), 3) END AS speed,
        round(CASE WHEN b.orbital.phase_rad + 2 * pi() * {dt} / {period} >= 0
                   THEN fmod(b.orbital.phase_rad + 2 * pi() * {dt} / {period}, 2 * pi())
                   ELSE fmod(fmod(b.orbital.phase_rad + 2 * pi() * {dt} / {period}, 2 * pi()) + 2 * pi(), 2 * pi()) END, 6)
@@ -213,11 +213,11 @@ SELECT b.satellite_id, b.timestamp_utc,
 FROM telemetry_bronze b {join}
 """
 
-GROUND_TRACK_SQL = _TRACK.format(inc="53.0", dt="1.0", period="5760.0", join="")
+GROUND_TRACK_SQL = _TRACK.format(inc="53.0", dt="1.0", period="5760.0", join="", known="true")
 
 GROUND_TRACK_REGISTRY_SQL = _TRACK.format(
     inc="r.inclination_deg", dt="r.tick_s", period="r.period_s",
-    join="LEFT JOIN satellite_registry r ON b.satellite_id = r.satellite_id",
+    join="LEFT JOIN satellite_registry r ON b.satellite_id = r.satellite_id", known="r.satellite_id IS NOT NULL",
 )
 
 ORBIT_ZONES_SQL = """
