@@ -20,15 +20,8 @@ from groundseg.schemas import BRONZE_COLUMNS, MEASUREMENT_STRUCTS, ROUTING_COLUM
 _WIRE_FIELDS = [f.name for f in WIRE.fields]
 _PACKET_FIELDS = ["apid", "sequence_count", "packet_type", "cds_day", "cds_ms"]
 
-# The measurement structs read as text, to tell a literal Infinity from a
-# number too large for a double (which the JSON reader also turns into infinity).
-_MEASUREMENT_TEXT = StructType(
-    [
-        StructField(s, StructType([StructField(f, StringType()) for f in fields]))
-        for s, fields in MEASUREMENT_STRUCTS.items()
-    ]
-)
-_INFINITY_LITERAL = r"^[+-]?Infinity$"
+# A finite number literal, as opposed to the Infinity token.
+_NUMBER_LITERAL = r"\s*:\s*(-?[0-9][0-9.eE+-]*)"
 
 # Just enough of the record to tell a JSON object from anything else.
 _PROBE = StructType(
@@ -45,19 +38,22 @@ def _value_text() -> Column:
 
 
 def _without_overflow(msg: Column, text: Column) -> Column:
-    """Null the measurement fields whose number overflowed a double."""
+    """Null the measurement fields whose number overflowed a double.
+
+    The JSON reader turns both the Infinity token and a literal too large for a
+    double into infinity.  Only for rows holding an infinite measurement, the
+    field's literal is looked up in the text: a digit literal means overflow.
+    Measurement names are unique within a record, so the lookup is unambiguous.
+    """
     fields = {}
     for s, names in MEASUREMENT_STRUCTS.items():
+        inf = {n: F.coalesce(F.abs(msg[s][n]) == F.lit(float("inf")), F.lit(False)) for n in names}
         any_inf = F.lit(False)
         for n in names:
-            any_inf = any_inf | F.coalesce(F.abs(msg[s][n]) == F.lit(float("inf")), F.lit(False))
-        raw = F.from_json(text, _MEASUREMENT_TEXT)[s]
+            any_inf = any_inf | inf[n]
         fixed = F.struct(
             *[
-                F.when(
-                    (F.abs(msg[s][n]) == F.lit(float("inf"))) & ~F.coalesce(raw[n].rlike(_INFINITY_LITERAL), F.lit(False)),
-                    F.lit(None).cast("double"),
-                )
+                F.when(inf[n] & (F.regexp_extract(text, f'"{n}"' + _NUMBER_LITERAL, 1) != ""), F.lit(None).cast("double"))
                 .otherwise(msg[s][n])
                 .alias(n)
                 for n in names
