@@ -28,6 +28,7 @@ from groundseg.functions.timefmt import cds_day, cds_ms, cds_to_timestamp
 from groundseg.operators import sequence
 
 SEQ_MASK = SEQUENCE_MODULUS - 1
+NO_APID = -(2**31)
 DOWNLINK_PATTERN = r"^DOWNLINK:([0-9]+)$"
 
 
@@ -231,8 +232,10 @@ def sequence_gaps(bronze_distinct: DataFrame, bucket_seconds: float = sequence.D
     reported as a repeat (0) or a gap of ``step - 1`` missing packets.
     """
     p = explode_packets(bronze_distinct).filter(F.col("sequence_count").isNotNull())
-    p = p.select("satellite_id", "apid", "timestamp_utc", "pos", "sequence_count")
-    keys = ["satellite_id", "apid"]
+    # A packet without an APID forms its own group; a sentinel keeps the scan's keys non-null.
+    p = p.select("satellite_id", F.coalesce("apid", F.lit(NO_APID)).alias("_apid"), "apid",
+                 "timestamp_utc", "pos", "sequence_count")
+    keys = ["satellite_id", "_apid"]
     order = ["timestamp_utc", "pos", "sequence_count"]
     n = sequence.neighbours(p, keys, order, prev=["sequence_count"], bucket_seconds=bucket_seconds)
     step = sequence_step("sequence_count", "prev_sequence_count")

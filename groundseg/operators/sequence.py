@@ -44,12 +44,26 @@ def distinct_by_bucket(
     window on ``(key, bucket)`` need no further shuffle.
     """
     keys = _keys(key)
-    d = with_bucket(df, ts_col, bucket_seconds)
+    d = with_bucket(_with_keys(df, keys, ts_col), ts_col, bucket_seconds)
     return d.repartition(*keys, BUCKET).dropDuplicates()
 
 
-def _ensure_bucket(df: DataFrame, ts_col: str, bucket_seconds: float) -> DataFrame:
-    return df if BUCKET in df.columns else with_bucket(df, ts_col, bucket_seconds)
+def _with_keys(df: DataFrame, keys: list[str], ts_col: str) -> DataFrame:
+    """Rows that have a key and a time.
+
+    Stating this filter on the input (rather than leaving the optimizer to infer
+    it for one side of the carry join) keeps every branch of a scan over the
+    same shuffled rows identical, so the shuffle is computed once and reused.
+    """
+    cond = F.col(ts_col).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return df.filter(cond)
+
+
+def _ensure_bucket(df: DataFrame, keys: list[str], ts_col: str, bucket_seconds: float) -> DataFrame:
+    d = _with_keys(df, keys, ts_col)
+    return d if BUCKET in d.columns else with_bucket(d, ts_col, bucket_seconds)
 
 
 def _order_key(order: Sequence[str]) -> Column:
@@ -57,14 +71,13 @@ def _order_key(order: Sequence[str]) -> Column:
 
 
 def _join_carry(d: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join a per-(key, bucket) summary back onto the rows; null keys match null keys."""
-    renamed = summary.select(
-        *[F.col(k).alias(f"_sk{i}") for i, k in enumerate(keys)],
-        F.col(BUCKET).alias("_sb"),
-        *[c for c in summary.columns if c not in keys and c != BUCKET],
-    )
-    cond = [d[k].eqNullSafe(renamed[f"_sk{i}"]) for i, k in enumerate(keys)] + [d[BUCKET] == renamed["_sb"]]
-    return d.join(renamed, cond, "left").drop(*[f"_sk{i}" for i in range(len(keys))], "_sb")
+    """Left-join a per-(key, bucket) summary back onto the rows.
+
+    The equi-join on (key, bucket) is satisfied by the rows' existing
+    partitioning, so only the summary side moves.  Keys must not be null
+    (callers map null keys to a sentinel first).
+    """
+    return d.join(summary, [*keys, BUCKET], "left")
 
 
 def _window(keys, order):
@@ -84,10 +97,10 @@ def neighbours(
     Adds ``prev_<c>`` for ``c`` in ``prev``, ``next_<c>`` for ``c`` in ``nxt``,
     ``has_prev``/``has_next`` and ``seq_idx``, the 1-based position of the row
     in its key's history.  ``order[0]`` must be the timestamp the buckets are
-    cut from; the rest break ties.
+    cut from; the rest break ties.  Rows without a key or a time are left out.
     """
     keys = _keys(key)
-    d = _ensure_bucket(df, order[0], bucket_seconds)
+    d = _ensure_bucket(df, keys, order[0], bucket_seconds)
     w = _window(keys, order)
     okey = _order_key(order)
     d = d.withColumn("_pos", F.row_number().over(w)).withColumn(
@@ -147,7 +160,7 @@ def running(
     last_before = dict(last_before or {})
     last_upto = dict(last_upto or {})
     keys = _keys(key)
-    d = _ensure_bucket(df, order[0], bucket_seconds)
+    d = _ensure_bucket(df, keys, order[0], bucket_seconds)
     w = _window(keys, order)
     okey = _order_key(order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

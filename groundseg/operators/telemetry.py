@@ -81,7 +81,7 @@ def latest_status(bronze: DataFrame) -> DataFrame:
 
 def state_dwell(ordered: DataFrame, bucket_seconds: float = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per satellite and state: records, seconds spent (time to the next row) and runs."""
-    d = ordered.select("satellite_id", *ORDER)
+    d = ordered.select("satellite_id", *ORDER, sequence.BUCKET)
     n = sequence.neighbours(d, "satellite_id", ORDER, prev=["state"], nxt=["timestamp_utc"], bucket_seconds=bucket_seconds)
     dwell = F.when(F.col("has_next"), seconds_between(F.col("next_timestamp_utc"), F.col("timestamp_utc"))).otherwise(0.0)
     starts = ~F.col("has_prev") | ~F.col("state").eqNullSafe(F.col("prev_state"))
@@ -108,7 +108,7 @@ def state_runs(
     row and forward-filling that mark, so a block may span any number of time
     buckets and tasks.
     """
-    d = ordered.select("satellite_id", *ORDER, F.col("power.battery_v").alias("battery_v"))
+    d = ordered.select("satellite_id", *ORDER, F.col("power.battery_v").alias("battery_v"), sequence.BUCKET)
     n = sequence.neighbours(d, "satellite_id", ORDER, prev=["state"], nxt=["state"], bucket_seconds=bucket_seconds)
     mine = F.col("state") == state
     start = mine & (~F.col("has_prev") | ~F.col("prev_state").eqNullSafe(F.lit(state)))
@@ -159,6 +159,7 @@ def energy_balance(ordered: DataFrame, bucket_seconds: float = sequence.DEFAULT_
     d = ordered.select(
         "satellite_id", *ORDER,
         F.col("power.solar_w").alias("solar_w"), F.col("power.consumption_w").alias("consumption_w"),
+        sequence.BUCKET,
     )
     n = sequence.neighbours(d, "satellite_id", ORDER, nxt=["timestamp_utc"], bucket_seconds=bucket_seconds)
     dwell = F.when(F.col("has_next"), seconds_between(F.col("next_timestamp_utc"), F.col("timestamp_utc"))).otherwise(0.0)

@@ -64,9 +64,18 @@ def test_hot_key_is_split_across_buckets(history):
     assert buckets >= 5
 
 
-def test_one_shuffle_of_rows_before_windows(history):
+def test_rows_are_shuffled_once(history):
     d = sequence.distinct_by_bucket(history, "sat", "ts", 600)
     n = sequence.neighbours(d, "sat", ["ts", "state", "v"], prev=["v"], bucket_seconds=600)
-    plan = n._jdf.queryExecution().executedPlan().toString()
-    row_exchanges = [ln for ln in plan.splitlines() if "Exchange hashpartitioning(sat" in ln and "_bucket" in ln]
-    assert len({ln.strip() for ln in row_exchanges}) <= 2
+    r = sequence.running(n, "sat", ["ts", "state", "v"], sums={"c": F.col("flag")}, bucket_seconds=600)
+    r.collect()
+    plan = r._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    lines = [ln.strip(" :+-") for ln in final.splitlines()]
+    # Above the row-level windows there is never a second exchange of the rows:
+    # only the per-bucket summaries are shuffled again.
+    for i, ln in enumerate(lines):
+        if ln.startswith("Window [row_number") or ln.startswith("Window [sum(flag"):
+            assert not any(x.startswith("Exchange") for x in lines[max(0, i - 3):i]), "\n".join(lines)
+    row_shuffles = [ln for ln in lines if "REPARTITION_BY_COL" in ln and not ln.startswith("ReusedExchange")]
+    assert len(row_shuffles) == 1, "\n".join(lines)
