@@ -33,10 +33,28 @@ _PROBE = StructType(
 )
 
 
+_WIRE_WITH_CORRUPT = StructType(list(WIRE.fields) + [StructField("_corrupt_record", StringType())])
+_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+
+
 def _value_text() -> Column:
     return F.col("value").cast("string")
 
 
+def _is_json_object(text: Column, msg: Column) -> Column:
+    """True when the text holds a complete JSON object (text after it is ignored).
+
+    The reader flags both malformed text and wrongly typed fields as corrupt;
+    only for flagged rows, a second parse whose fields accept any JSON value
+    tells the two apart.  Truncated text keeps the fields read before the cut,
+    so this check, not the fields, decides whether a message is an object.
+    """
+    probe = F.from_json(text, _PROBE, _PERMISSIVE)
+    return F.when(msg.isNull(), F.lit(False)).when(msg["_corrupt_record"].isNull(), F.lit(True)).otherwise(
+        probe.isNotNull() & probe["_corrupt_record"].isNull()
+    )
+
+
 def _without_overflow(msg: Column, text: Column) -> Column:
     """Null the measurement fields whose number overflowed a double.
 
@@ -88,7 +106,7 @@ def parse_envelope(raw: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> D
     """
     text = _value_text()
     parsed = raw.select(
-        F.from_json(text, WIRE, {"mode": "PERMISSIVE"}).alias("_msg"),
+        F.from_json(text, _WIRE_WITH_CORRUPT, _PERMISSIVE).alias("_msg"),
         F.col("value"),
         F.col("topic"),
         F.col("partition"),
@@ -96,8 +114,10 @@ def parse_envelope(raw: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> D
         F.col("timestamp").alias("kafka_timestamp"),
         *[F.col(c) for c in carry],
     )
+    msg = F.col("_msg")
+    cleaned = F.when(_is_json_object(_value_text(), msg), _without_overflow(msg, _value_text()))
     row = F.struct(
-        _without_overflow(F.col("_msg"), _value_text()).alias("m"),
+        F.coalesce(cleaned, F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in WIRE.fields])).alias("m"),
         *[F.col(c) for c in ROUTING_COLUMNS],
         *[F.col(c) for c in carry],
     )
@@ -143,30 +163,24 @@ def to_bronze(raw: DataFrame, keep_routing: bool = False) -> DataFrame:
 def quarantine(raw: DataFrame) -> DataFrame:
     """Messages that ingest drops, each with the first reason that applies.
 
-    Reasons, in order: ``null_value`` (null or empty value), ``not_json_object``,
-    ``missing_id``, ``missing_time`` (absent or JSON null) and ``bad_time``
-    (present but not a valid ISO-8601 time).
+    Reasons, in order: ``null_value`` (null or empty value), ``not_json_object``
+    (including truncated text), ``missing_id``, ``missing_time`` (absent or JSON
+    null) and ``bad_time`` (present but not a valid ISO-8601 time).  The rows
+    are exactly those the ingest filter drops; the reason is worked out only
+    for them.
     """
+    d = parse_envelope(raw, carry=["key", "value"])
+    d = d.select(
+        "partition", "offset", "key", "value", "kafka_timestamp", "satellite_id",
+        F.col("timestamp_utc").alias("ts_text"), parse_iso_utc("timestamp_utc").alias("ts"),
+    ).filter(F.col("satellite_id").isNull() | F.col("ts").isNull())
     text = _value_text()
-    probe = F.from_json(text, _PROBE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    msg = F.from_json(text, WIRE, {"mode": "PERMISSIVE"})
-    d = raw.select(
-        "partition", "offset", "key", "value", F.col("timestamp").alias("kafka_timestamp"),
-        probe.alias("probe"), msg.alias("msg"),
-    )
-    row = F.struct(
-        *[F.col(c) for c in ("partition", "offset", "key", "value", "kafka_timestamp", "probe")],
-        F.col("msg.satellite_id").alias("sid"),
-        F.col("msg.timestamp_utc").alias("ts_text"),
-    )
-    d = d.select(F.inline(F.array(row))).withColumn("ts", parse_iso_utc("ts_text"))
+    not_object = ~_is_json_object(text, F.from_json(text, _WIRE_WITH_CORRUPT, _PERMISSIVE))
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("null_value"))
-        .when(F.col("probe").isNull() | F.col("probe._corrupt_record").isNotNull(), F.lit("not_json_object"))
-        .when(F.col("sid").isNull(), F.lit("missing_id"))
+        .when(not_object, F.lit("not_json_object"))
+        .when(F.col("satellite_id").isNull(), F.lit("missing_id"))
         .when(F.col("ts_text").isNull(), F.lit("missing_time"))
         .otherwise(F.lit("bad_time"))
     )
-    return d.filter(F.col("sid").isNull() | F.col("ts").isNull()).select(
-        "partition", "offset", "key", "value", "kafka_timestamp", reason.alias("reason")
-    )
+    return d.select("partition", "offset", "key", "value", "kafka_timestamp", reason.alias("reason"))

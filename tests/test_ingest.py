@@ -87,4 +87,4 @@ def test_parse_keeps_every_message(raw):
 def test_ingest_has_no_shuffle_and_one_parse(raw):
     plan = ingest.to_bronze(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
-    assert plan.count("from_json(StructField(satellite_id") == 1
+    assert plan.count("from_json(StructField(satellite_id,StringType,true), StructField(satellite_name") == 1
