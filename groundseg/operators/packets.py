@@ -9,7 +9,7 @@ built-in binary, bit and string expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundseg.config import (
@@ -24,7 +24,7 @@ from groundseg.config import (
     SEQUENCE_MODULUS,
 )
 from groundseg.functions.binary import fixed_hex, float32_from_bits, tail_from, uint_at, utf8_text
-from groundseg.functions.timefmt import cds_day, cds_ms, cds_to_timestamp
+from groundseg.functions.timefmt import cds_day, cds_ms, cds_to_timestamp, utc_day
 from groundseg.operators import sequence
 
 SEQ_MASK = SEQUENCE_MODULUS - 1
@@ -305,3 +305,25 @@ def frame_gap_counts(frames: DataFrame, bucket_seconds: float = sequence.DEFAULT
         F.coalesce(F.sum(F.when(F.col("step") > 1, F.col("step") - 1)), F.lit(0)).cast("bigint").alias("missing"),
         F.count(F.when(F.col("step") == 0, 1)).alias("repeats"),
     )
+
+
+def station_reception(frames: DataFrame) -> DataFrame:
+    """Per ground station and UTC day: frames received, how many decode, and how many other stations also heard.
+
+    A frame is shared when another frame with the same satellite id and bytes
+    exists (a copy heard elsewhere or twice).  Copies are counted with a window
+    over (satellite, bytes), whose groups hold at most one frame per station.
+    """
+    copies = F.count(F.lit(1)).over(Window.partitionBy("satellite_id", "frame"))
+    d = frames.select(
+        station_name("ground_station").alias("station"),
+        utc_day("received_at").alias("day"),
+        reject_reason("frame").isNull().alias("valid"),
+        F.when(F.col("satellite_id").isNotNull() & F.col("frame").isNotNull() & (F.length("frame") > 0), copies).alias("copies"),
+    )
+    return d.groupBy("station", "day").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count(F.when(F.col("valid"), 1)).alias("valid_frames"),
+        F.count(F.when(~F.col("valid"), 1)).alias("rejected_frames"),
+        F.count(F.when(F.col("copies") > 1, 1)).alias("shared_frames"),
+    )
