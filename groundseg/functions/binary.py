@@ -67,18 +67,10 @@ def base64_strict(text) -> Column:
 
     Null when the text is null, holds characters outside the alphabet, has
     wrong padding, or leaves one lone character.  Empty text gives empty bytes.
+    The alphabet check comes first because the decoder itself skips spaces.
     """
     text = _col(text)
-    body = F.regexp_replace(text, "=+$", "")
-    pad = F.length(text) - F.length(body)
-    rem = F.length(body) % 4
-    well_formed = (
-        text.rlike("^[A-Za-z0-9+/]*={0,2}$")
-        & (rem != 1)
-        & ((pad == 0) | ((rem == 2) & (pad == 2)) | ((rem == 3) & (pad == 1)))
-    )
-    padded = F.concat(body, F.substring(F.lit("=="), 1, (4 - rem) % 4))
-    return F.when(well_formed, F.try_to_binary(padded, F.lit("base64")))
+    return F.when(text.rlike("^[A-Za-z0-9+/]*={0,2}$"), F.try_to_binary(text, F.lit("base64")))
 
 
 def base64_plain(data) -> Column:

@@ -9,6 +9,7 @@ from groundseg.config import CDS_EPOCH_UNIX_MS, MS_PER_DAY
 
 # yyyy-MM-ddTHH:mm:ss, optional fraction, optional offset (Z or +hh:mm / -hh:mm).
 ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 _MICROS_PER_DAY = 86_400_000_000
 _CDS_EPOCH_US = CDS_EPOCH_UNIX_MS * 1000
 
@@ -25,11 +26,8 @@ def parse_iso_utc(text) -> Column:
     times, bare years, junk and impossible dates give null instead of failing.
     """
     text = _col(text)
-    base = F.regexp_extract(text, ISO_PATTERN, 1)
-    fraction = F.substring(F.regexp_extract(text, ISO_PATTERN, 2), 1, 7)
-    zone = F.regexp_extract(text, ISO_PATTERN, 3)
-    normalized = F.concat(base, fraction, F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(text.rlike(ISO_PATTERN), normalized.try_cast("timestamp"))
+    zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_PATTERN), zoned.try_cast("timestamp"))
 
 
 def utc_day(ts) -> Column:

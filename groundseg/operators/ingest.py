@@ -150,13 +150,23 @@ def drop_envelope(df: DataFrame) -> DataFrame:
     return df.drop(*ROUTING_COLUMNS)
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """The same rows, produced by a generator so that later filters stay above it.
+
+    Without it, a filter on a computed column is pushed below the projection
+    that computes it and the expression is evaluated twice.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def to_bronze(raw: DataFrame, keep_routing: bool = False) -> DataFrame:
     """The whole ingest transform: envelope rows to bronze rows.
 
     With ``keep_routing`` the routing columns stay, for jobs that need the
     message position (upserts, latest-state tables).
     """
-    d = parse_envelope(raw).transform(cast_event_time).transform(decode_packet_array).transform(filter_required)
+    typed = parse_envelope(raw).transform(cast_event_time).transform(decode_packet_array)
+    d = _materialized(typed).transform(filter_required)
     return d.select(*BRONZE_COLUMNS, *ROUTING_COLUMNS) if keep_routing else d.transform(drop_envelope)
 
 
