@@ -49,9 +49,12 @@ def observation_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observation_coverage_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captures and distinct targets per 10-degree cell of the ground track."""
+    """Captures and distinct targets per 10-degree cell of the ground track.
+
+    Rows without a usable phase (null or NaN) have no position and are skipped.
+    """
     obs = telemetry.observation_packets(_bronze(spark, data_dir).dropDuplicates())
-    obs = obs.filter(F.col("phase").isNotNull())
+    obs = obs.filter(F.col("phase").isNotNull() & ~F.isnan("phase"))
     lat = orbit.geo.latitude_deg(F.col("phase"))
     lon = orbit.geo.longitude_deg(F.col("phase"))
     cells = obs.select(

@@ -1,6 +1,6 @@
 """The ingest agrees, message by message, with a plain-Python reading of its rules.
 
-The reference reading below parses each message with the standard library
+The plain reading below parses each message with the standard library
 (raw_decode, so text after a complete object is ignored) and applies the rules
 for ids, event times, measurements and packet bytes directly.
 """
