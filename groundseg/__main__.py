@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--trigger-seconds", type=float, default=TRIGGER_INTERVAL_S)
     s.add_argument("--max-files-per-trigger", type=int, default=1)
+    s.add_argument("--starting", default="latest", help="latest, earliest, or a JSON map of partition to offset")
     b = sub.add_parser("backfill", help="rebuild a bronze catalog table from the whole log")
     b.add_argument("--data", required=True)
     b.add_argument("--table", default="bronze.telemetry")
@@ -52,11 +53,19 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = _session()
     if args.cmd == "ingest-stream":
-        from groundseg.sources.message_log import stream_log
+        import json
+
+        from groundseg.sources.message_log import resolve_start, start_offsets_filter, stream_log
         from groundseg.streaming.ingest import run_until_stopped, start_ingest
 
+        starting = json.loads(args.starting) if args.starting.startswith("{") else args.starting
+        start = resolve_start(spark, args.log, args.checkpoint, starting)
         src = stream_log(spark, args.log, max_files_per_trigger=args.max_files_per_trigger)
-        run_until_stopped(start_ingest(spark, src, args.table, args.checkpoint, trigger_interval_s=args.trigger_seconds))
+        q = start_ingest(
+            spark, src, args.table, args.checkpoint, trigger_interval_s=args.trigger_seconds,
+            start_filter=start_offsets_filter(start),
+        )
+        run_until_stopped(q)
     elif args.cmd == "backfill":
         from groundseg.plans.tables import batch_backfill_bronze
 
