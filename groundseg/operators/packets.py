@@ -224,20 +224,32 @@ def sequence_step(current, previous) -> Column:
     return F.pmod(_col(current) - _col(previous), F.lit(SEQUENCE_MODULUS))
 
 
-def sequence_gaps(bronze_distinct: DataFrame, bucket_seconds: float = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def sequence_gaps(bronze: DataFrame, bucket_seconds: float = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Lost and repeated packets per satellite and APID, across the 14-bit wrap.
 
-    Packets are ordered by record time, then position, then count.  Each packet
-    after the first is compared with the previous one; a step other than 1 is
-    reported as a repeat (0) or a gap of ``step - 1`` missing packets.
+    Exact duplicate bronze rows count once.  Packets are ordered by record
+    time, then position, then count.  Each packet after the first is compared
+    with the previous one; a step other than 1 is reported as a repeat (0) or a
+    gap of ``step - 1`` missing packets.  The rows are shuffled once, clustered
+    by (satellite, time bucket); the per-APID windows and the carry join reuse
+    that clustering.
     """
-    p = explode_packets(bronze_distinct).filter(F.col("sequence_count").isNotNull())
-    # A packet without an APID forms its own group; a sentinel keeps the scan's keys non-null.
-    p = p.select("satellite_id", F.coalesce("apid", F.lit(NO_APID)).alias("_apid"), "apid",
-                 "timestamp_utc", "pos", "sequence_count")
+    rows = sequence.distinct_by_bucket(bronze, "satellite_id", "timestamp_utc", bucket_seconds)
+    p = rows.select("satellite_id", "timestamp_utc", sequence.BUCKET, F.posexplode("payload_packets").alias("pos", "p"))
+    p = p.filter(F.col("p.sequence_count").isNotNull()).select(
+        "satellite_id",
+        # A packet without an APID forms its own group; a sentinel keeps the scan's keys non-null.
+        F.coalesce(F.col("p.apid"), F.lit(NO_APID)).alias("_apid"),
+        F.col("p.apid").alias("apid"),
+        "timestamp_utc",
+        F.col("pos").cast("int").alias("pos"),
+        F.col("p.sequence_count").alias("sequence_count"),
+        sequence.BUCKET,
+    )
     keys = ["satellite_id", "_apid"]
     order = ["timestamp_utc", "pos", "sequence_count"]
-    n = sequence.neighbours(p, keys, order, prev=["sequence_count"], bucket_seconds=bucket_seconds)
+    n = sequence.neighbours(p, keys, order, prev=["sequence_count"], bucket_seconds=bucket_seconds,
+                            cluster=["satellite_id"])
     step = sequence_step("sequence_count", "prev_sequence_count")
     n = n.filter(F.col("has_prev")).withColumn("step", step).filter(F.col("step") != 1)
     return n.select(

@@ -70,14 +70,28 @@ def _order_key(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
 
 
-def _join_carry(d: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+def _join_carry(d: DataFrame, summary: DataFrame, keys: list[str], cluster: list[str] | None = None) -> DataFrame:
     """Left-join a per-(key, bucket) summary back onto the rows.
 
     The equi-join on (key, bucket) is satisfied by the rows' existing
-    partitioning, so only the summary side moves.  Keys must not be null
-    (callers map null keys to a sentinel first).
+    partitioning, so only the summary side moves.  When the rows are clustered
+    on fewer columns than the key (``cluster``, e.g. satellite but not APID),
+    the summary is folded into one map per (cluster, bucket), keyed by the rest
+    of the key, and joined on (cluster, bucket) so the rows still stay put.
+    Keys must not be null (callers map null keys to a sentinel first).
     """
-    return d.join(summary, [*keys, BUCKET], "left")
+    if not cluster or list(cluster) == list(keys):
+        return d.join(summary, [*keys, BUCKET], "left")
+    rest = [k for k in keys if k not in cluster]
+    values = [c for c in summary.columns if c not in keys and c != BUCKET]
+    folded = summary.groupBy(*cluster, BUCKET).agg(
+        F.map_from_entries(
+            F.collect_list(F.struct(F.struct(*rest).alias("k"), F.struct(*values).alias("v")))
+        ).alias("_carry")
+    )
+    j = d.join(folded, [*cluster, BUCKET], "left")
+    carried = F.try_element_at(F.col("_carry"), F.struct(*[F.col(k) for k in rest]))
+    return j.withColumns({c: carried[c] for c in values}).drop("_carry")
 
 
 def _window(keys, order):
@@ -91,6 +105,7 @@ def neighbours(
     prev: Sequence[str] = (),
     nxt: Sequence[str] = (),
     bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    cluster: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the previous and next row's values within each key's ordered history.
 
@@ -98,6 +113,8 @@ def neighbours(
     ``has_prev``/``has_next`` and ``seq_idx``, the 1-based position of the row
     in its key's history.  ``order[0]`` must be the timestamp the buckets are
     cut from; the rest break ties.  Rows without a key or a time are left out.
+    ``cluster`` names the leading key columns the rows are already clustered
+    on (with the bucket), when that is fewer than the whole key.
     """
     keys = _keys(key)
     d = _ensure_bucket(df, keys, order[0], bucket_seconds)
@@ -125,7 +142,7 @@ def neighbours(
             F.coalesce(F.sum("_n").over(sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         )
     )
-    d = _join_carry(d, summary, keys)
+    d = _join_carry(d, summary, keys, cluster)
     first = F.col("_pos") == 1
     cols = {}
     for c in prev:
@@ -149,6 +166,7 @@ def running(
     last_before: Mapping[str, Column] | None = None,
     last_upto: Mapping[str, Column] | None = None,
     bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
+    cluster: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add running values over each key's ordered history.
 
@@ -192,7 +210,7 @@ def running(
         cols[name] = F.last(f"_in_{name}", ignorenulls=True).over(before)
     for name in last_upto:
         cols[name] = F.last(f"_in_{name}", ignorenulls=True).over(upto)
-    d = _join_carry(d.withColumns(cols), summary, keys)
+    d = _join_carry(d.withColumns(cols), summary, keys, cluster)
     out = {}
     for name in sums:
         out[name] = F.col(name) + F.coalesce(F.col(f"_carry_{name}"), F.lit(0))

@@ -79,3 +79,18 @@ def test_rows_are_shuffled_once(history):
             assert not any(x.startswith("Exchange") for x in lines[max(0, i - 3):i]), "\n".join(lines)
     row_shuffles = [ln for ln in lines if "REPARTITION_BY_COL" in ln and not ln.startswith("ReusedExchange")]
     assert len(row_shuffles) == 1, "\n".join(lines)
+
+
+def test_sub_keys_clustered_on_leading_key(history):
+    d = sequence.distinct_by_bucket(history.withColumn("k", F.col("flag")), "sat", "ts", 600)
+    order = ["ts", "state", "v"]
+    n = sequence.neighbours(d, ["sat", "k"], order, prev=["v"], bucket_seconds=600, cluster=["sat"])
+    got = {(x.sat, x.v): (x.prev_v, x.seq_idx) for x in n.collect()}
+    w = Window.partitionBy("sat", "flag").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    ref = history.select("sat", "v", F.lag("v").over(w).alias("pv"), F.row_number().over(w).alias("idx")).collect()
+    assert got == {(e.sat, e.v): (e.pv, e.idx) for e in ref}
+    n.collect()
+    final = n._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    row_shuffles = [ln for ln in final.splitlines() if "REPARTITION_BY_COL" in ln and "ReusedExchange" not in ln]
+    assert len(row_shuffles) == 1
+    assert "hashpartitioning(sat#" in final and "hashpartitioning(sat#" in row_shuffles[0]
