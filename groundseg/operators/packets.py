@@ -296,19 +296,27 @@ def dedup_stations(frames: DataFrame) -> DataFrame:
 
 
 def frame_gap_counts(frames: DataFrame, bucket_seconds: float = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Packets, gaps, lost and repeated packets per satellite and APID after station de-duplication."""
+    """Packets, gaps, lost and repeated packets per satellite and APID after station de-duplication.
+
+    Copies of a packet have the same bytes, hence the same packet time and
+    time bucket, so the frames are shuffled once by (satellite, bucket): the
+    station de-duplication and the per-APID ordered scan both run inside that
+    clustering.
+    """
     h = header_fields("frame")
     d = frames.filter(F.col("satellite_id").isNotNull()).withColumn("_reason", reject_reason("frame"))
     d = d.filter(F.col("_reason").isNull()).select(
         "satellite_id", "frame", "received_at", "frame_id",
         h["apid"].alias("apid"), h["sequence_count"].alias("sequence_count"), h["packet_time"].alias("packet_time"),
     )
-    first = d.groupBy("satellite_id", "frame").agg(
+    d = sequence.with_bucket(d, "packet_time", bucket_seconds).repartition("satellite_id", sequence.BUCKET)
+    first = d.groupBy("satellite_id", "frame", sequence.BUCKET).agg(
         F.min(F.struct("received_at", "frame_id", "apid", "sequence_count", "packet_time")).alias("f")
-    ).select("satellite_id", "f.*")
+    ).select("satellite_id", sequence.BUCKET, "f.*")
     keys = ["satellite_id", "apid"]
     order = ["packet_time", "received_at", "frame_id"]
-    n = sequence.neighbours(first, keys, order, prev=["sequence_count"], bucket_seconds=bucket_seconds)
+    n = sequence.neighbours(first, keys, order, prev=["sequence_count"], bucket_seconds=bucket_seconds,
+                            cluster=["satellite_id"])
     step = F.when(F.col("has_prev"), sequence_step("sequence_count", "prev_sequence_count"))
     n = n.withColumn("step", step)
     return n.groupBy(*keys).agg(

@@ -149,3 +149,28 @@ def test_bronze_packet_reports(spark, folder):
         .select("*", F.unix_micros("timestamp_utc").alias("us")).collect()
     )
     assert got_r == reconcile
+
+
+def test_frame_gaps(spark, folder):
+    frames = fetch(f"{folder}/downlink_frames.parquet",
+                   "SELECT frame_id, satellite_id, epoch_us(received_at), frame FROM TABLE")
+    first = {}
+    for fid, sid, rec, b in frames:
+        b = bytes(b) if b is not None else None
+        if sid is None or reason(b) is not None:
+            continue
+        key = (sid, b)
+        if key not in first or (rec, fid) < first[key][:2]:
+            first[key] = (rec, fid, b)
+    seqs = defaultdict(list)
+    for (sid, _), (rec, fid, b) in first.items():
+        h = header(b)
+        seqs[(sid, h["apid"])].append((h["day"] * 86_400_000 + h["ms"], rec, fid, h["seq"]))
+    want = {}
+    for k, items in seqs.items():
+        items.sort()
+        steps = [(b[3] - a[3]) % 16384 for a, b in zip(items, items[1:])]
+        want[k] = (len(items), sum(s > 1 for s in steps), sum(s - 1 for s in steps if s > 1), sum(s == 0 for s in steps))
+    got = {(r.satellite_id, r.apid): (r.packets, r.gaps, r.missing, r.repeats)
+           for r in packets.frame_sequence_gaps(spark, folder).collect()}
+    assert got == want
