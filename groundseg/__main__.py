@@ -36,7 +36,9 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="groundseg")
     sub = p.add_subparsers(dest="cmd", required=True)
     s = sub.add_parser("ingest-stream", help="stream the message-log folder into the bronze table until stopped")
-    s.add_argument("--log", required=True)
+    s.add_argument("--log", help="log folder of envelope Parquet files")
+    s.add_argument("--kafka", help="broker bootstrap servers; read the topic instead of a folder")
+    s.add_argument("--topic", default="satellite-telemetry")
     s.add_argument("--table", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--trigger-seconds", type=float, default=TRIGGER_INTERVAL_S)
@@ -55,15 +57,24 @@ def main(argv: list[str] | None = None) -> None:
     if args.cmd == "ingest-stream":
         import json
 
-        from groundseg.sources.message_log import resolve_start, start_offsets_filter, stream_log
+        from groundseg.sources.message_log import (
+            kafka_source_options,
+            open_log_stream,
+            resolve_start,
+            start_offsets_filter,
+        )
         from groundseg.streaming.ingest import run_until_stopped, start_ingest
 
         starting = json.loads(args.starting) if args.starting.startswith("{") else args.starting
-        start = resolve_start(spark, args.log, args.checkpoint, starting)
-        src = stream_log(spark, args.log, max_files_per_trigger=args.max_files_per_trigger)
+        if args.kafka:
+            opts = kafka_source_options(args.kafka, args.topic, starting)
+            src, start_filter = open_log_stream(spark, kafka=opts), None
+        else:
+            start = resolve_start(spark, args.log, args.checkpoint, starting)
+            src = open_log_stream(spark, folder=args.log, max_files_per_trigger=args.max_files_per_trigger)
+            start_filter = start_offsets_filter(start)
         q = start_ingest(
-            spark, src, args.table, args.checkpoint, trigger_interval_s=args.trigger_seconds,
-            start_filter=start_offsets_filter(start),
+            spark, src, args.table, args.checkpoint, trigger_interval_s=args.trigger_seconds, start_filter=start_filter,
         )
         run_until_stopped(q)
     elif args.cmd == "backfill":

@@ -10,7 +10,7 @@ from groundseg.operators import ingest, wire
 from groundseg.schemas import BRONZE_COLUMNS
 from groundseg.session import new_work_dir
 from groundseg.sources.files import read_table
-from groundseg.sources.message_log import append_to_log, read_log
+from groundseg.sources.message_log import publish, read_log
 
 
 def telemetry_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def publish_app_events(
     events = read_table(spark, data_dir, "app_events")
     msgs = wire.envelope(events, F.col("key"), wire.app_event_json(events), topic)
     folder = log_dir or new_work_dir(spark, "log-" + topic)
-    append_to_log(msgs, folder)
+    publish(msgs, folder)
     return read_log(spark, folder).select("key", "value", "topic", "partition", "offset")
 
 
@@ -58,5 +58,5 @@ def replay_bronze_to_messages(
     bronze = read_table(spark, data_dir, "telemetry_bronze")
     msgs = wire.envelope(bronze, F.col("satellite_id"), wire.wire_json(bronze), topic)
     folder = log_dir or new_work_dir(spark, "log-" + topic)
-    append_to_log(msgs, folder)
+    publish(msgs, folder)
     return read_log(spark, folder).select("key", "value", "topic", "partition", "offset")
