@@ -229,7 +229,7 @@ def flatten(bronze: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_satellites(bronze: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_satellites(bronze: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct satellites per UTC day."""
     return bronze.groupBy(utc_day("timestamp_utc").alias("day")).agg(
         F.approx_count_distinct("satellite_id", rsd).alias("satellites")

@@ -90,8 +90,7 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def registry_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry whose satellite is unknown to the registry or whose name disagrees with it."""
     registry = read_table(spark, data_dir, "satellite_registry")
-    bronze = _bronze(spark, data_dir).select("satellite_id", "satellite_name", "timestamp_utc", "state",
-                                             "orbital", "power", "thermal", "payload_packets").dropDuplicates()
+    bronze = _bronze(spark, data_dir).dropDuplicates()
     msgs = ingest.to_bronze(read_messages(spark, data_dir))
     return telemetry.registry_issues(bronze, registry, "bronze").unionByName(
         telemetry.registry_issues(msgs, registry, "messages")
