@@ -347,3 +347,22 @@ def station_reception(frames: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("valid"), 1)).alias("rejected_frames"),
         F.count(F.when(F.col("copies") > 1, 1)).alias("shared_frames"),
     )
+
+
+def reception_latency(frames: DataFrame) -> DataFrame:
+    """Per ground station and UTC day of reception: how long valid packets took to reach the ground.
+
+    Latency is the reception time minus the packet's own CCSDS time, in seconds.
+    """
+    h = header_fields("frame")
+    d = frames.filter(reject_reason("frame").isNull()).select(
+        station_name("ground_station").alias("station"),
+        utc_day("received_at").alias("day"),
+        ((F.unix_micros("received_at") - F.unix_micros(h["packet_time"])) / F.lit(1_000_000.0)).alias("latency_s"),
+    )
+    return d.groupBy("station", "day").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.min("latency_s").alias("min_latency_s"),
+        F.avg("latency_s").alias("avg_latency_s"),
+        F.max("latency_s").alias("max_latency_s"),
+    )
