@@ -170,27 +170,53 @@ def to_bronze(raw: DataFrame, keep_routing: bool = False) -> DataFrame:
     return d.select(*BRONZE_COLUMNS, *ROUTING_COLUMNS) if keep_routing else d.transform(drop_envelope)
 
 
+def _probe_rows(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each message's id and event-time text, null unless the value is a complete JSON object."""
+    probe = F.from_json(_value_text(), _PROBE, _PERMISSIVE)
+    d = raw.select(
+        probe.alias("_p"), *carry, F.col("topic"), F.col("partition"), F.col("offset"),
+        F.col("timestamp").alias("kafka_timestamp"),
+    )
+    ok = F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()
+    row = F.struct(
+        ok.alias("_object"),
+        F.when(ok, F.col("_p.satellite_id")).alias("satellite_id"),
+        F.when(ok, F.col("_p.timestamp_utc")).alias("_ts_text"),
+        *[F.col(c) for c in carry],
+        *[F.col(c) for c in ROUTING_COLUMNS],
+    )
+    return d.select(F.inline(F.array(row))).withColumn("timestamp_utc", parse_iso_utc("_ts_text"))
+
+
+def event_keys(raw: DataFrame) -> DataFrame:
+    """Satellite id and typed event time of every message, with its routing columns.
+
+    For jobs that need only who and when (counts per satellite and day, lateness),
+    this parses each message against just those two fields, so the nested
+    measurements and packets are never built.  Ids and times equal those of
+    :func:`to_bronze`, and a message is kept by :func:`filter_required` here
+    exactly when the full ingest keeps it: a message that is not a complete JSON
+    object gives nulls.
+    """
+    return _probe_rows(raw).select("satellite_id", "timestamp_utc", *ROUTING_COLUMNS)
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Messages that ingest drops, each with the first reason that applies.
 
     Reasons, in order: ``null_value`` (null or empty value), ``not_json_object``
     (including truncated text), ``missing_id``, ``missing_time`` (absent or JSON
     null) and ``bad_time`` (present but not a valid ISO-8601 time).  The rows
-    are exactly those the ingest filter drops; the reason is worked out only
-    for them.
+    are exactly those the ingest filter drops; only the id and time are parsed.
     """
-    d = parse_envelope(raw, carry=["key", "value"])
-    d = d.select(
-        "partition", "offset", "key", "value", "kafka_timestamp", "satellite_id",
-        F.col("timestamp_utc").alias("ts_text"), parse_iso_utc("timestamp_utc").alias("ts"),
-    ).filter(F.col("satellite_id").isNull() | F.col("ts").isNull())
-    text = _value_text()
-    not_object = ~_is_json_object(text, F.from_json(text, _WIRE_WITH_CORRUPT, _PERMISSIVE))
+    d = _probe_rows(raw, carry=("key", "value")).filter(
+        F.col("satellite_id").isNull() | F.col("timestamp_utc").isNull()
+    )
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("null_value"))
-        .when(not_object, F.lit("not_json_object"))
+        .when(~F.col("_object"), F.lit("not_json_object"))
         .when(F.col("satellite_id").isNull(), F.lit("missing_id"))
-        .when(F.col("ts_text").isNull(), F.lit("missing_time"))
+        .when(F.col("_ts_text").isNull(), F.lit("missing_time"))
         .otherwise(F.lit("bad_time"))
     )
     return d.select("partition", "offset", "key", "value", "kafka_timestamp", reason.alias("reason"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundseg.functions.timefmt import parse_iso_utc, utc_day, utc_minute
-from groundseg.operators.ingest import parse_envelope
+from groundseg.functions.timefmt import utc_day, utc_minute
+from groundseg.operators.ingest import event_keys
 
 LATE_AFTER_S = 60.0
 
@@ -22,9 +22,7 @@ def late_arrivals(raw: DataFrame, late_after_s: float = LATE_AFTER_S) -> DataFra
     are skipped.  Grouping is on a handful of keys, so the partial aggregates
     shrink every task's output to a few rows before the shuffle.
     """
-    d = parse_envelope(raw).select(
-        "partition", "kafka_timestamp", parse_iso_utc("timestamp_utc").alias("event_time")
-    )
+    d = event_keys(raw).select("partition", "kafka_timestamp", F.col("timestamp_utc").alias("event_time"))
     d = d.filter(F.col("event_time").isNotNull()).withColumn(
         "lag_s", _seconds_between(F.col("kafka_timestamp"), F.col("event_time"))
     )

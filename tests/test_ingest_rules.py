@@ -133,3 +133,14 @@ def test_ingest_matches_plain_reading(spark, data_root, scale):
             assert r.payload_packets is None or all(p.raw_data is None for p in r.payload_packets), k
         else:
             assert [None if p.raw_data is None else bytes(p.raw_data) for p in r.payload_packets] == raw_bytes, k
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_event_keys_keep_what_ingest_keeps(spark, data_root, scale):
+    raw = read_messages(spark, f"{data_root}/{scale}")
+    keys = ingest.event_keys(raw).transform(ingest.filter_required)
+    full = ingest.to_bronze(raw, keep_routing=True)
+    cols = ["partition", "offset", "satellite_id", "timestamp_utc"]
+    a = sorted(tuple(r) for r in keys.select(*cols).collect())
+    b = sorted(tuple(r) for r in full.select(*cols).collect())
+    assert a == b
