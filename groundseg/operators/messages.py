@@ -37,12 +37,17 @@ def late_arrivals(raw: DataFrame, late_after_s: float = LATE_AFTER_S) -> DataFra
 def resend_groups(raw: DataFrame) -> DataFrame:
     """Messages sent more than once: the same key and value bytes at several positions.
 
-    Null keys group together.  The partial aggregate keeps one copy of each
-    (key, value) per task before the shuffle.
+    Null keys group together.  Values are compared through their SHA-256
+    digest and length, so the shuffle carries 40 bytes per message instead of
+    the message itself; two different values sharing a digest is not a practical
+    concern.  Keys (satellite ids) are compared as they are.
     """
-    d = raw.filter(F.col("value").isNotNull()).select("key", "value", "partition", "offset", "timestamp")
+    d = raw.filter(F.col("value").isNotNull()).select(
+        "key", F.sha2(F.col("value"), 256).alias("_digest"), F.length("value").alias("_len"),
+        "partition", "offset", "timestamp",
+    )
     pos = F.struct("partition", "offset")
-    g = d.groupBy(F.col("key"), F.col("value")).agg(
+    g = d.groupBy("key", "_digest", "_len").agg(
         F.min(pos).alias("first"),
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("t0"),
