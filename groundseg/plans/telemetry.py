@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundseg.operators import ingest, orbit, telemetry
+from groundseg.session import ordered_bucket_seconds
 from groundseg.sources.files import read_messages, read_table
 
 
@@ -13,6 +14,10 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "telemetry_bronze")
 
 
+def _ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return telemetry.ordered_distinct(_bronze(spark, data_dir), ordered_bucket_seconds(spark))
+
+
 def satellite_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily per-satellite counts by state, battery and CPU statistics and packets."""
     return telemetry.satellite_day_summary(_bronze(spark, data_dir))
@@ -25,22 +30,22 @@ def latest_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_dwell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, seconds and runs per satellite and state."""
-    return telemetry.state_dwell(telemetry.ordered_distinct(_bronze(spark, data_dir)))
+    return telemetry.state_dwell(_ordered(spark, data_dir), bucket_seconds=ordered_bucket_seconds(spark))
 
 
 def safe_mode_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each safe-mode episode with its length check and the state it recovered to."""
-    return telemetry.safe_mode_episodes(telemetry.ordered_distinct(_bronze(spark, data_dir)))
+    return telemetry.safe_mode_episodes(_ordered(spark, data_dir), bucket_seconds=ordered_bucket_seconds(spark))
 
 
 def eclipse_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eclipse passage with its duration and lowest battery voltage."""
-    return telemetry.eclipse_intervals(telemetry.ordered_distinct(_bronze(spark, data_dir)))
+    return telemetry.eclipse_intervals(_ordered(spark, data_dir), bucket_seconds=ordered_bucket_seconds(spark))
 
 
 def energy_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily solar, load and net energy per satellite."""
-    return telemetry.energy_balance(telemetry.ordered_distinct(_bronze(spark, data_dir)))
+    return telemetry.energy_balance(_ordered(spark, data_dir), bucket_seconds=ordered_bucket_seconds(spark))
 
 
 def observation_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:

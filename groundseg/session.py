@@ -53,3 +53,12 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 def run_token() -> str:
     """A short unique token for table names of one run."""
     return uuid.uuid4().hex[:10]
+
+
+#: Session setting for the time-bucket width of ordered per-satellite scans, in seconds.
+BUCKET_SECONDS_CONF = "groundseg.orderedScan.bucketSeconds"
+
+
+def ordered_bucket_seconds(spark: SparkSession, default: float = 3600.0) -> float:
+    """Time-bucket width for ordered scans: narrower buckets spread a fast-sampling satellite wider."""
+    return float(spark.conf.get(BUCKET_SECONDS_CONF, str(default)))

@@ -45,3 +45,21 @@ def test_ingest_does_not_depend_on_partitioning(spark, data_root):
     raw = read_messages(spark, f"{data_root}/odd")
     ok, msg = same_rows(_rows(ingest.to_bronze(raw)), _rows(ingest.to_bronze(raw.repartition(7))))
     assert ok, msg
+
+
+def test_bucket_width_setting(spark, data_root):
+    from groundseg.plans import audits as jobs
+    from groundseg.session import BUCKET_SECONDS_CONF
+
+    folder = f"{data_root}/sf0.01"
+    base = _rows(jobs.state_transition_audit(spark, folder))
+    spark.conf.set(BUCKET_SECONDS_CONF, "60")
+    try:
+        narrow = _rows(jobs.state_transition_audit(spark, folder))
+        fleet = _rows(jobs.fleet_health_report(spark, folder))
+    finally:
+        spark.conf.unset(BUCKET_SECONDS_CONF)
+    ok, msg = same_rows(base, narrow)
+    assert ok, msg
+    ok, msg = same_rows(fleet, _rows(jobs.fleet_health_report(spark, folder)))
+    assert ok, msg
