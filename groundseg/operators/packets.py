@@ -235,7 +235,11 @@ def sequence_gaps(bronze: DataFrame, bucket_seconds: float = sequence.DEFAULT_BU
     that clustering.
     """
     rows = sequence.distinct_by_bucket(bronze, "satellite_id", "timestamp_utc", bucket_seconds)
-    p = rows.select("satellite_id", "timestamp_utc", sequence.BUCKET, F.posexplode("payload_packets").alias("pos", "p"))
+    # The outer form keeps the optimizer from pushing an array-size filter below the
+    # shuffle, so this scan reuses the same shuffled rows as the record audits.
+    p = rows.select(
+        "satellite_id", "timestamp_utc", sequence.BUCKET, F.posexplode_outer("payload_packets").alias("pos", "p")
+    )
     p = p.filter(F.col("p.sequence_count").isNotNull()).select(
         "satellite_id",
         # A packet without an APID forms its own group; a sentinel keeps the scan's keys non-null.
