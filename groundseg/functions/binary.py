@@ -70,7 +70,7 @@ def base64_strict(text) -> Column:
     The alphabet check comes first because the decoder itself skips spaces.
     """
     text = _col(text)
-    return F.when(text.rlike("^[A-Za-z0-9+/]*={0,2}$"), F.try_to_binary(text, F.lit("base64")))
+    return F.when(text.rlike(r"^[A-Za-z0-9+/]*={0,2}\z"), F.try_to_binary(text, F.lit("base64")))
 
 
 def base64_plain(data) -> Column:

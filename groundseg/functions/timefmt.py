@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from groundseg.config import CDS_EPOCH_UNIX_MS, MS_PER_DAY
 
-# yyyy-MM-ddTHH:mm:ss, optional fraction, optional offset (Z or +hh:mm / -hh:mm).
-ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+# yyyy-MM-ddTHH:mm:ss, optional fraction, optional offset (Z or +hh:mm / -hh:mm); \z is the
+# very end of the text (a final line break does not pass).
+ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 _MICROS_PER_DAY = 86_400_000_000
 _CDS_EPOCH_US = CDS_EPOCH_UNIX_MS * 1000
 

@@ -29,7 +29,7 @@ from groundseg.operators import sequence
 
 SEQ_MASK = SEQUENCE_MODULUS - 1
 NO_APID = -(2**31)
-DOWNLINK_PATTERN = r"^DOWNLINK:([0-9]+)$"
+DOWNLINK_PATTERN = r"^DOWNLINK:([0-9]+)\z"  # \z: the very end, not before a final line break
 
 
 def _col(c) -> Column:

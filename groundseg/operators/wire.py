@@ -17,7 +17,8 @@ _PACKET_FIELDS = ["apid", "sequence_count", "packet_type", "cds_day", "cds_ms"]
 def json_scalar(c) -> Column:
     """JSON text of a single value (a quoted string, a number or null)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_extract(F.to_json(F.array(c), _JSON_OPTS), r"^\[(.*)\]$", 1)
+    text = F.to_json(F.array(c), _JSON_OPTS)
+    return F.substr(text, F.lit(2), F.length(text) - 2)
 
 
 def _json_numbers(c: Column) -> Column:

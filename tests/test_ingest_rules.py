@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from groundseg.operators import ingest
 from groundseg.sources.files import read_messages
 
-ISO = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
+ISO = re.compile(r"(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?", re.ASCII)
 MEASURES = {
     "orbital": ["altitude_km", "latitude_deg", "longitude_deg", "velocity_km_s", "phase_rad"],
     "power": ["battery_v", "solar_w", "consumption_w"],
@@ -30,7 +30,7 @@ MEASURES = {
 
 
 def event_micros(text):
-    m = ISO.match(text)
+    m = ISO.fullmatch(text)
     if not m:
         return None
     base, frac, zone = m.groups()
