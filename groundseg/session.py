@@ -25,6 +25,27 @@ def local_session(app_name: str = "groundseg", cores: str = "*", shuffle_partiti
     )
 
 
+def cluster_settings(shuffle_partitions: int = 4000, max_partition_mb: int = 256) -> dict[str, str]:
+    """Session settings for large tables, to pass to ``SparkSession.builder.config``.
+
+    AQE coalesces small shuffle partitions and splits skewed join partitions at
+    run time; the shuffle partition count is a ceiling AQE works down from, so
+    set it for the largest stage (roughly its shuffle bytes / 200 MB).  Scan
+    splits of ``max_partition_mb`` keep a task's input within executor memory.
+    Times are UTC so that days and minutes are UTC days and minutes everywhere.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": f"{max_partition_mb}m",
+        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.sources.partitionOverwriteMode": "static",
+    }
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints: the session's ``spark.checkpoint.dir``.
 
