@@ -43,6 +43,12 @@ def utc_minute(ts) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(60_000_000)))
 
 
+def utc_hour(ts) -> Column:
+    """Instant truncated to its UTC hour."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def wire_time_text(ts) -> Column:
     """Wire form of an instant: yyyy-MM-ddTHH:mm:ss[.ffffff]+00:00 in UTC.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundseg.config import TELEMETRY_TOPIC
-from groundseg.functions.timefmt import utc_day, utc_minute
+from groundseg.functions.timefmt import utc_day, utc_hour, utc_minute
 from groundseg.operators.ingest import to_bronze
 from groundseg.operators.wire import envelope, wire_json
 from groundseg.schemas import BRONZE_COLUMNS
@@ -94,27 +94,67 @@ def start_dedup_ingest(
     log_stream: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    remember: str = "1 hour",
+    remember_s: float = 3600.0,
     trigger_interval_s: float | None = None,
 ) -> StreamingQuery:
     """Ingest that drops resent and repeated records before they reach the table.
 
-    Records are keyed by (satellite_id, timestamp_utc).  The watermark is on
-    broker time, which only moves forward, so records arriving days late are
-    still kept while a key is remembered for ``remember`` after it was first
-    seen; the de-duplication state is bounded by that span.
+    Records are keyed by (satellite_id, timestamp_utc); of the copies of a key,
+    the one from the smallest (partition, offset) is kept.  Each micro-batch is
+    first reduced to one row per key, then checked against the keys seen in
+    earlier batches within ``remember_s`` of broker time (which only moves
+    forward), so records arriving days after their event time are still kept.
+    The seen keys are a Parquet table next to the checkpoint, partitioned by
+    broker hour, so each batch reads only the last hours of it.  A batch and
+    its keys are written under its batch id with a dynamic overwrite, so a
+    batch replayed after a failure replaces its own output and is not counted
+    as already seen.
     """
     check_checkpoint(spark, table_dir, checkpoint_dir)
-    rows = to_bronze(log_stream, keep_routing=True).withWatermark("kafka_timestamp", remember)
-    kept = rows.dropDuplicatesWithinWatermark(["satellite_id", "timestamp_utc"])
-    out = kept.select(*BRONZE_COLUMNS).withColumn(DAY_COLUMN, utc_day("timestamp_utc"))
-    w = (
-        out.writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .option("compression", "zstd")
-        .partitionBy(DAY_COLUMN)
-    )
+    seen_dir = f"{checkpoint_dir.rstrip('/')}/seen_keys"
+    rows = to_bronze(log_stream, keep_routing=True)
+    keys = ["satellite_id", "timestamp_utc"]
+    values = [c for c in BRONZE_COLUMNS if c not in keys]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = (
+            batch.groupBy(*keys)
+            .agg(
+                F.min_by(F.struct(*values), F.struct("partition", "offset")).alias("_row"),
+                F.min("kafka_timestamp").alias("seen_at"),
+            )
+            .select(*keys, "_row.*", "seen_at")
+            .persist()
+        )
+        try:
+            latest = first.agg(F.max("seen_at")).first()[0]
+            if latest is None:
+                return
+            cutoff = F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {int(remember_s)} SECONDS")
+            new = first
+            if _listdir(spark, seen_dir):
+                recent = (
+                    spark.read.parquet(seen_dir)
+                    .where(F.col("hour") >= utc_hour(cutoff))
+                    .where((F.col("batch") != batch_id) & (F.col("seen_at") >= cutoff))
+                )
+                new = first.join(recent.select(*keys), keys, "left_anti")
+            new = new.withColumn("batch", F.lit(batch_id)).persist()
+            (
+                new.select(*BRONZE_COLUMNS, utc_day("timestamp_utc").alias(DAY_COLUMN), "batch")
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+                .partitionBy("batch", DAY_COLUMN).parquet(table_dir)
+            )
+            (
+                new.select(*keys, "seen_at", utc_hour(F.col("seen_at")).alias("hour"), "batch")
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("hour", "batch").parquet(seen_dir)
+            )
+            new.unpersist()
+        finally:
+            first.unpersist()
+
+    w = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     return _trigger(w, trigger_interval_s).start()
 
 
