@@ -11,9 +11,11 @@ from groundseg.llm.contamination import marked
 from groundseg.llm.jaccard import Similarity, similar_groups
 from groundseg.llm.linear import Recipe, fit, scored
 from groundseg.llm.packing import packed, token_pieces
+from groundseg.llm.private_data import PATTERNS, listed, number_of, private_spans
 from groundseg.llm.quality import QUALITY
 from groundseg.llm.token_counts import token_counts
 from groundseg.llm.toxicity import TOXICITY
+from groundseg.llm.vectors import linked_vectors
 from groundseg.sources.files import read_table
 
 #: The tokenizer of the training run: its file in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -71,3 +73,14 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it is over 2048 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return token_counts(docs, _tokenizer_file(), keep=["doc_id"]).withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document by kind, where it stands, and the terms that give it away."""
+    found = private_spans(read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    return found.select("doc_id", *(number_of(k).alias(f"n_{k}") for k in PATTERNS), F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked from cosine 0.9 on: links of each, its group, and the one that a group keeps."""
+    return linked_vectors(read_table(spark, data_dir, "embeddings"), 0.9)
