@@ -297,3 +297,22 @@ def similar_groups(docs: DataFrame, like: Similarity, doc_id: str = "doc_id") ->
     found = group.join(smallest, "component").select("key", "smallest")
     out = sets.select("id", "n", "key").join(found, "key", "left")
     return out.select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), "key", F.coalesce("smallest", "id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, like: Similarity, doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with one row of each group of similar texts: the one with the smallest id.
+
+    Texts without words all stay.  Of rows that share the kept id, also null
+    ids, those with different sets stay; of wholly equal rows one stays.
+    """
+    found = staged(similar_groups(docs, like, doc_id), "set-groups")
+    gone = found.where("key is not null").where(~F.col(doc_id).eqNullSafe(F.col("component_id")))
+    again = found.where("key is not null").groupBy(F.col(doc_id).alias("id")).count().where("count > 1").select("id", F.lit(True).alias("again"))
+    gone = gone.select(F.col(doc_id).alias("id")).distinct().withColumn("gone", F.lit(True))
+    marks = staged(gone.join(again, "id", "full"), "set-marks").withColumnRenamed("id", "__id")
+    if marks.count() <= BROADCAST_KEYS:
+        marks = F.broadcast(marks)
+    out = docs.join(marks, docs[doc_id].eqNullSafe(marks["__id"]), "left")
+    once = out.where("gone is null and again is null").select(docs.columns)
+    repeated = out.where("gone is null and again").select(docs.columns).dropDuplicates([doc_id, "text"])
+    return once.unionByName(repeated)

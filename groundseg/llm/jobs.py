@@ -15,27 +15,30 @@ from groundseg.llm.private_data import PATTERNS, listed, number_of, private_span
 from groundseg.llm.quality import QUALITY
 from groundseg.llm.token_counts import token_counts
 from groundseg.llm.toxicity import TOXICITY
+from groundseg.llm.url_filter import Rule, judged
 from groundseg.llm.vectors import linked_vectors
+from groundseg.llm.warc import read_archives, write_archives
+from groundseg.session import new_work_dir
 from groundseg.sources.files import read_table
 
 #: The tokenizer of the training run: its file in the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
 
-def _tokenizer_file() -> str:
+def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def _held_out(doc_id: str = "doc_id") -> Column:
+def held_out(doc_id: str = "doc_id") -> Column:
     """A fifth of the ids, never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def _classified(spark: SparkSession, data_dir: str, label: str, recipe: Recipe, threshold: float) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
     out = scored(docs, fit(docs, labels, label, recipe), keep=["doc_id"])
-    return out.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return out.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +68,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4096."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    pieces = token_pieces(docs, _tokenizer_file(), 4096, END_ID, keep=["doc_id"])
+    pieces = token_pieces(docs, tokenizer_file(), 4096, END_ID, keep=["doc_id"])
     return packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 4096)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it is over 2048 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return token_counts(docs, _tokenizer_file(), keep=["doc_id"]).withColumn("over_limit", F.col("n_tokens") > 2048)
+    return token_counts(docs, tokenizer_file(), keep=["doc_id"]).withColumn("over_limit", F.col("n_tokens") > 2048)
 
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +87,20 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings linked from cosine 0.9 on: links of each, its group, and the one that a group keeps."""
     return linked_vectors(read_table(spark, data_dir, "embeddings"), 0.9)
+
+
+#: Curated verdicts on hosts and paths.
+URL_RULES = [Rule("allow", "org/"), Rule("block", "example.org/es/"), Rule("block", "example.org/en/1"), Rule("allow", "com/fr/"), Rule("block", "com/de/")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, by the curated rules or by what is mined from them."""
+    return judged(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES, keep=["page_id"])
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives in the shared work folder, and list what the archives hold."""
+    folder = new_work_dir(spark, "warc") + "/archives"
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    ids = [F.expr(f"try_cast({c} as bigint)").alias(c) for c in ("page_id", "refers_to")]
+    return read_archives(spark, folder).select(ids[0], "payload_bytes", "payload_digest", "record_type", ids[1])
