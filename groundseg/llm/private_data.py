@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundseg.llm.rows import staged
+
 #: Patterns in the order in which spans of one start are listed.  Lookbehinds and
 #: possessive repeats find the same matches as plain ones, in linear time.
 PATTERNS = {
@@ -30,8 +32,6 @@ _PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 TERM = r"(?<=[^\p{L}\p{N}])\p{L}{4,}(?=[^\p{L}\p{N}])"
 #: Characters before and after a value that may hold revealing terms.
 WINDOW = 80
-#: Terms that are sent to every executor at most; more are counted by a shuffle.
-BROADCAST_TERMS = 200_000
 
 _SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
 
@@ -116,12 +116,8 @@ def revealing_terms(docs: DataFrame, nearby: DataFrame, least_contexts: int, thr
     nothing: copies of one text are one.
     """
     pairs = nearby.groupBy("term", "entity").agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= least_contexts)
-    known = pairs.select("term").distinct()
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-    if known.count() <= BROADCAST_TERMS:
-        counts = words.join(F.broadcast(known), "term", "left_semi").groupBy("term").agg(F.count("*").alias("alone"))
-    else:
-        counts = words.groupBy("term").agg(F.count("*").alias("alone")).join(known, "term", "left_semi")
+    counts = words.groupBy("term").agg(F.count("*").alias("alone"))  # combined before the shuffle and before the join
     total = docs.agg(F.sum(F.char_length("text")).alias("n")).first()["n"] or 1
     information = -F.log2(F.col("together") / F.lit(float(total)))
     share = F.least(F.col("together") / F.col("alone"), F.lit(1.0))
@@ -137,7 +133,7 @@ def private_spans(docs: DataFrame, doc_id: str = "doc_id", least_contexts: int =
     """
     doc = F.concat_ws(":", F.coalesce(F.col(doc_id).cast("string"), F.lit("")), F.xxhash64("text"), F.char_length("text"))
     docs = base_spans(docs.drop("spans").withColumn("doc", doc))
-    nearby = _terms_nearby(docs)
+    nearby = staged(_terms_nearby(docs), "terms-nearby")
     known = revealing_terms(docs, nearby, least_contexts, generalise)
     kind = F.when(F.max("disclosure") >= remove, "secret").otherwise("term")
     more = nearby.join(known, ["term", "entity"]).groupBy("doc", "start", "end").agg(kind.alias("kind"))
