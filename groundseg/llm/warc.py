@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundseg.llm.rows import with_columns
+from groundseg.llm.rows import staged, with_columns
 
 SEGMENT_BYTES = 8192
 CHUNK_BYTES = 4096
@@ -22,6 +22,8 @@ CHUNK_BYTES = 4096
 FILE_RECORDS = 2000
 #: Payloads under this size are always written in full.
 REVISIT_BYTES = 1000
+#: Repeated payloads that are sent to every executor at most; with more, the pages are shuffled to them.
+BROADCAST_COPIES = 500_000
 
 _END = "\r\n"
 
@@ -57,7 +59,10 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     rows = pages.select(F.col(page_id).alias("id"), F.coalesce(F.regexp_replace(url, r"\s+", "%20"), F.lit("")).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload")).withColumn("size", F.octet_length("payload"))
     copies = rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.max("id").alias("kept"), F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(copies.drop("n"), "digest", "left").withColumn("revisit", F.coalesce(F.col("id") != F.col("kept"), F.col("kept").isNotNull()))
+    copies = staged(copies.drop("n"), "page-copies")
+    if copies.count() <= BROADCAST_COPIES:
+        copies = F.broadcast(copies)
+    rows = rows.join(copies, "digest", "left").withColumn("revisit", F.coalesce(F.col("id") != F.col("kept"), F.col("kept").isNotNull()))
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     block = F.when(F.col("revisit"), _bytes(http, "Content-Length: ", F.col("size").cast("string"), 2 * _END)).otherwise(_bytes(http, "Transfer-Encoding: chunked", 2 * _END, _chunked(F.col("payload"))))
     rows = rows.withColumn("record", F.expr("uuid()")).withColumn("block", block).withColumn("total", F.octet_length("block"))
