@@ -37,6 +37,25 @@ _WIRE_WITH_CORRUPT = StructType(list(WIRE.fields) + [StructField("_corrupt_recor
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
+#: Values of text fields that may have been another JSON type: booleans, lists, objects, numbers.
+_MAYBE_NOT_TEXT = r"^(true|false|\[.*|\{.*|-?[0-9].*)$"
+
+
+def _text_field(name: str, value: Column, text: Column, numbers: bool = False) -> Column:
+    """A text field's value, null if the JSON value was not text (or, with ``numbers``, a number).
+
+    The reader turns other types into text.  Only where a value looks like one
+    of them is the field parsed again, as each type that it must not be.
+    """
+    types = ["boolean", "array<string>", "map<string,string>", *([] if numbers else ["double"])]
+    other = F.lit(False)
+    for t in types:
+        other = other | F.from_json(text, f"{name} {t}", _PERMISSIVE)[name].isNotNull()
+    # A time begins with a digit too; a number has no further dash or colon.
+    suspect = value.rlike("(?s)" + _MAYBE_NOT_TEXT) & ~value.rlike(r"^[0-9]+[-:]")
+    return F.when(F.coalesce(suspect, F.lit(False)) & other, F.lit(None).cast("string")).otherwise(value)
+
+
 def _value_text() -> Column:
     return F.col("value").cast("string")
 
@@ -82,6 +101,8 @@ def _without_overflow(msg: Column, text: Column) -> Column:
         msg["payload_packets"],
         lambda p: F.struct(*[p[n].alias(n) for n in _PACKET_FIELDS], p["raw_b64"].alias("raw_b64")),
     )
+    for n in ("satellite_id", "satellite_name", "timestamp_utc", "state"):
+        fields[n] = _text_field(n, msg[n], text, numbers=n == "satellite_id")
     return F.struct(
         *[
             (fields[n] if n in fields else packets if n == "payload_packets" else msg[n]).alias(n)
@@ -174,14 +195,14 @@ def _probe_rows(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each message's id and event-time text, null unless the value is a complete JSON object."""
     probe = F.from_json(_value_text(), _PROBE, _PERMISSIVE)
     d = raw.select(
-        probe.alias("_p"), *carry, F.col("topic"), F.col("partition"), F.col("offset"),
+        probe.alias("_p"), _value_text().alias("_text"), *carry, F.col("topic"), F.col("partition"), F.col("offset"),
         F.col("timestamp").alias("kafka_timestamp"),
     )
     ok = F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()
     row = F.struct(
         ok.alias("_object"),
-        F.when(ok, F.col("_p.satellite_id")).alias("satellite_id"),
-        F.when(ok, F.col("_p.timestamp_utc")).alias("_ts_text"),
+        F.when(ok, _text_field("satellite_id", F.col("_p.satellite_id"), F.col("_text"), numbers=True)).alias("satellite_id"),
+        F.when(ok, _text_field("timestamp_utc", F.col("_p.timestamp_utc"), F.col("_text"))).alias("_ts_text"),
         *[F.col(c) for c in carry],
         *[F.col(c) for c in ROUTING_COLUMNS],
     )

@@ -334,22 +334,24 @@ def frame_gap_counts(frames: DataFrame, bucket_seconds: float = sequence.DEFAULT
 def station_reception(frames: DataFrame) -> DataFrame:
     """Per ground station and UTC day: frames received, how many decode, and how many other stations also heard.
 
-    A frame is shared when another frame with the same satellite id and bytes
-    exists (a copy heard elsewhere or twice).  Copies are counted with a window
-    over (satellite, bytes), whose groups hold at most one frame per station.
+    A frame is shared when another station received the same bytes of the same
+    satellite.  Frames without bytes or satellite are in groups of their own,
+    so they neither match nor gather in one task.
     """
-    copies = F.count(F.lit(1)).over(Window.partitionBy("satellite_id", "frame"))
+    usable = F.col("satellite_id").isNotNull() & F.col("frame").isNotNull() & (F.length("frame") > 0)
+    same = Window.partitionBy("satellite_id", "frame", F.when(~usable, F.col("frame_id")))
+    shared = F.min(station_name("ground_station")).over(same) != F.max(station_name("ground_station")).over(same)
     d = frames.select(
         station_name("ground_station").alias("station"),
         utc_day("received_at").alias("day"),
         reject_reason("frame").isNull().alias("valid"),
-        F.when(F.col("satellite_id").isNotNull() & F.col("frame").isNotNull() & (F.length("frame") > 0), copies).alias("copies"),
+        (usable & shared).alias("shared"),
     )
     return d.groupBy("station", "day").agg(
         F.count(F.lit(1)).alias("frames"),
         F.count(F.when(F.col("valid"), 1)).alias("valid_frames"),
         F.count(F.when(~F.col("valid"), 1)).alias("rejected_frames"),
-        F.count(F.when(F.col("copies") > 1, 1)).alias("shared_frames"),
+        F.count(F.when(F.col("shared"), 1)).alias("shared_frames"),
     )
 
 

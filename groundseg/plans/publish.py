@@ -10,7 +10,7 @@ from groundseg.operators import ingest, wire
 from groundseg.schemas import BRONZE_COLUMNS
 from groundseg.session import new_work_dir
 from groundseg.sources.files import read_table
-from groundseg.sources.message_log import publish, read_log
+from groundseg.sources.message_log import next_offset, publish, read_log
 
 
 def telemetry_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,8 @@ def publish_app_events(
 ) -> DataFrame:
     """Each app event as a keyed UTF-8 JSON message, written to a log folder and read back."""
     events = read_table(spark, data_dir, "app_events")
-    msgs = wire.envelope(events, F.col("key"), wire.app_event_json(events), topic)
     folder = log_dir or new_work_dir(spark, "log-" + topic)
+    msgs = wire.envelope(events, F.col("key"), wire.app_event_json(events), topic, offset_base=next_offset(spark, folder))
     publish(msgs, folder)
     return read_log(spark, folder).select("key", "value", "topic", "partition", "offset")
 
@@ -56,7 +56,7 @@ def replay_bronze_to_messages(
 ) -> DataFrame:
     """Bronze rows republished as wire JSON keyed by satellite id, written to a log folder."""
     bronze = read_table(spark, data_dir, "telemetry_bronze")
-    msgs = wire.envelope(bronze, F.col("satellite_id"), wire.wire_json(bronze), topic)
     folder = log_dir or new_work_dir(spark, "log-" + topic)
+    msgs = wire.envelope(bronze, F.col("satellite_id"), wire.wire_json(bronze), topic, offset_base=next_offset(spark, folder))
     publish(msgs, folder)
     return read_log(spark, folder).select("key", "value", "topic", "partition", "offset")

@@ -71,10 +71,9 @@ def table_append_repeat(spark: SparkSession, data_dir: str, appends: int = 2) ->
     return catalog.scan(spark, name)
 
 
-def create_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the bronze table twice (the second is a no-op) and describe its columns."""
-    name = _fresh("bronze.telemetry")
-    create_bronze_table(spark, name)
+def create_partitioned_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Create the bronze table, load it, create it again, which keeps its rows, and describe its columns."""
+    name = load_bronze(spark, data_dir, table)
     create_bronze_table(spark, name)
     return catalog.describe_columns(spark, name)
 

@@ -158,10 +158,11 @@ def upsert(
     """Merge ``updates`` into ``table`` so each key appears once.
 
     For each key the winner is an update row over an existing row, and among
-    updates the one with the greatest ``rank`` columns.  Only the day
-    partitions the updates touch are read and rewritten (copy-on-write): the
-    merged partitions are staged under ``staging_dir`` and then swapped in with
-    a dynamic-partition overwrite.
+    updates the one with the greatest ``rank`` columns.  Only days that hold
+    updates, or a key that is there twice, are rewritten (copy-on-write); to
+    find those, the keys of the other days are read.  The updates, which may be
+    costly to make, and the merged days are staged under ``staging_dir``; then
+    the days are swapped in with a dynamic-partition overwrite.
     """
     src = partition_source(spark, table)
     day = day_column(src)
@@ -171,7 +172,11 @@ def upsert(
         F.lit(1).alias("_prio"),
         *[F.col(c).alias(f"_r{i}") for i, c in enumerate(rank)],
     )
-    touched = upd.select(utc_day(src).alias(day)).distinct()
+    upd.write.mode("errorifexists").option("compression", "zstd").parquet(f"{staging_dir}/updates")
+    upd = spark.read.schema(upd.schema).parquet(f"{staging_dir}/updates")
+    every = spark.table(table).select(*keys, day).union(upd.select(*keys, utc_day(src).alias(day)))
+    twice = every.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.collect_set(day).alias("_days")).where(F.col("_n") > 1)
+    touched = twice.select(F.explode("_days").alias(day)).union(upd.select(utc_day(src).alias(day))).distinct()
     old = spark.table(table).join(touched, day, "left_semi").select(*cols).withColumns(
         {"_prio": F.lit(0), **{f"_r{i}": F.lit(None).cast(updates.schema[c].dataType) for i, c in enumerate(rank)}}
     )
@@ -183,8 +188,8 @@ def upsert(
         .select(*keys, "_v.*")
         .select(*cols)
     )
-    merged.withColumn(day, utc_day(src)).write.mode("errorifexists").option("compression", "zstd").parquet(staging_dir)
-    staged = spark.read.parquet(staging_dir).select(*cols, day)
+    merged.withColumn(day, utc_day(src)).write.mode("errorifexists").option("compression", "zstd").parquet(f"{staging_dir}/merged")
+    staged = spark.read.parquet(f"{staging_dir}/merged").select(*cols, day)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -18,6 +18,7 @@ from groundseg.functions.timefmt import utc_day, utc_hour, utc_minute
 from groundseg.operators.ingest import to_bronze
 from groundseg.operators.wire import envelope, wire_json
 from groundseg.schemas import BRONZE_COLUMNS
+from groundseg.sources.message_log import next_offset
 from groundseg.streaming.ingest import DAY_COLUMN, _listdir, check_checkpoint
 
 SNAPSHOT_PREFIX = "snapshot="
@@ -102,8 +103,9 @@ def start_dedup_ingest(
     Records are keyed by (satellite_id, timestamp_utc); of the copies of a key,
     the one from the smallest (partition, offset) is kept.  Each micro-batch is
     first reduced to one row per key, then checked against the keys seen in
-    earlier batches within ``remember_s`` of broker time (which only moves
-    forward), so records arriving days after their event time are still kept.
+    earlier batches within ``remember_s`` before its own broker time, however
+    long a time the batch covers; records arriving days after their event time
+    are still kept.
     The seen keys are a Parquet table next to the checkpoint, partitioned by
     broker hour, so each batch reads only the last hours of it.  A batch and
     its keys are written under its batch id with a dynamic overwrite, so a
@@ -127,10 +129,11 @@ def start_dedup_ingest(
             .persist()
         )
         try:
-            latest = first.agg(F.max("seen_at")).first()[0]
-            if latest is None:
+            earliest = first.agg(F.min("seen_at")).first()[0]
+            if earliest is None:
                 return
-            cutoff = F.lit(latest).cast("timestamp") - F.expr(f"INTERVAL {int(remember_s)} SECONDS")
+            memory = F.expr(f"INTERVAL {int(remember_s)} SECONDS")
+            cutoff = F.lit(earliest).cast("timestamp") - memory
             new = first
             if _listdir(spark, seen_dir):
                 recent = (
@@ -138,7 +141,9 @@ def start_dedup_ingest(
                     .where(F.col("hour") >= utc_hour(cutoff))
                     .where((F.col("batch") != batch_id) & (F.col("seen_at") >= cutoff))
                 )
-                new = first.join(recent.select(*keys), keys, "left_anti")
+                known = recent.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("seen_at").alias("_seen_at"))
+                same = [F.col(k) == F.col(f"_{k}") for k in keys]
+                new = first.join(known, [*same, F.col("_seen_at") >= F.col("seen_at") - memory], "left_anti")
             new = new.withColumn("batch", F.lit(batch_id)).persist()
             (
                 new.select(*BRONZE_COLUMNS, utc_day("timestamp_utc").alias(DAY_COLUMN), "batch")
@@ -169,12 +174,14 @@ def start_replay(
 
     Each micro-batch is written to its own folder of the message log; a batch
     replayed after a failure overwrites its own folder, so every row is
-    published once.  Offsets carry the batch id in their high bits.
+    published once.  Offsets go on from the highest one of the other batches.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        msgs = envelope(batch, F.col("satellite_id"), wire_json(batch), topic, offset_base=batch_id << 44)
-        msgs.write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/batch={batch_id:012d}")
+        own = f"batch={batch_id:012d}"
+        start = next_offset(batch.sparkSession, folder, but=own)
+        msgs = envelope(batch, F.col("satellite_id"), wire_json(batch), topic, offset_base=start)
+        msgs.write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/{own}")
 
     w = bronze_stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     return _trigger(w, trigger_interval_s).start()

@@ -12,12 +12,12 @@ from groundseg.operators import ingest
 UTC = dt.timezone.utc
 
 # Messages made up for the test: valid records and the kinds of damage a log carries.
-GOOD = ('{"satellite_id": "SAT-1", "satellite_name": "Explorer-1", "timestamp_utc": "2026-04-01T12:00:00+00:00", '
-        '"state": "NOMINAL", "orbital": {"altitude_km": 550.0, "latitude_deg": 12.4, "longitude_deg": -43.1, '
-        '"velocity_km_s": 7.59, "phase_rad": 1.23}, "power": {"battery_v": 28.1, "solar_w": 142.0, '
-        '"consumption_w": 95.0}, "thermal": {"cpu_temp_c": 38.5, "battery_temp_c": 22.1, "structure_temp_c": -5.3}, '
-        '"payload_packets": [{"apid": 100, "sequence_count": 10, "packet_type": "TM", "cds_day": 9587, "cds_ms": 0, '
-        '"raw_b64": "CGTACgAFJXMAAAAA"}, null]}')
+GOOD = ('{"satellite_id": "SAT-1", "satellite_name": "Test bird", "timestamp_utc": "2026-04-01T12:00:00+00:00", '
+        '"state": "NOMINAL", "orbital": {"altitude_km": 701.5, "latitude_deg": -8.25, "longitude_deg": 120.75, '
+        '"velocity_km_s": 7.5, "phase_rad": 0.5}, "power": {"battery_v": 26.5, "solar_w": 88.0, '
+        '"consumption_w": 61.25}, "thermal": {"cpu_temp_c": 19.0, "battery_temp_c": 11.5, "structure_temp_c": -17.75}, '
+        '"payload_packets": [{"apid": 100, "sequence_count": 777, "packet_type": "TM", "cds_day": 11511, "cds_ms": 54245000, '
+        '"raw_b64": "CGTDCQAFLPcDO7aI"}, null]}')
 MESSAGES = [
     (0, GOOD),
     (1, '{"satellite_id": "SAT-1", "timestamp_utc": "2026-04-01T19:00:00+07:00"} trailing text'),
@@ -51,7 +51,7 @@ def raw(spark):
 def test_kept_rows(raw):
     rows = {r.offset: r for r in ingest.to_bronze(raw, keep_routing=True).collect()}
     assert sorted(rows) == [0, 1, 2, 3, 14]
-    assert rows[0].payload_packets[0].raw_data == bytes.fromhex("0864C00A0005257300000000")
+    assert rows[0].payload_packets[0].raw_data == bytes.fromhex("0864c30900052cf7033bb688")
     assert rows[0].payload_packets[1] is not None and rows[0].payload_packets[1].apid is None
     assert rows[2].satellite_id == "42"
     o = rows[2].orbital

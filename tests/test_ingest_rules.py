@@ -144,3 +144,12 @@ def test_event_keys_keep_what_ingest_keeps(spark, data_root, scale):
     a = sorted(tuple(r) for r in keys.select(*cols).collect())
     b = sorted(tuple(r) for r in full.select(*cols).collect())
     assert a == b
+
+
+def test_fields_of_another_type_are_null(spark):
+    values = ["true", "[1]", '{"a":1}', "42", '"true"', '"5"', '"[x"']
+    rows = [(f'{{"satellite_id": {v}, "state": {v}, "timestamp_utc": "2026-04-01T12:00:00Z"}}'.encode(), i) for i, v in enumerate(values)]
+    raw = spark.createDataFrame(rows, "value binary, offset long").selectExpr("value", "'t' as topic", "0 as partition", "offset", "timestamp'2026-04-01' as timestamp", "value as key")
+    got = {r["offset"]: (r["satellite_id"], r["state"]) for r in ingest.parse_envelope(raw).collect()}
+    assert got == {0: (None, None), 1: (None, None), 2: (None, None), 3: ("42", None), 4: ("true", "true"), 5: ("5", "5"), 6: ("[x", "[x")}
+    assert {r["offset"] for r in ingest.quarantine(raw).collect()} == {0, 1, 2}

@@ -87,3 +87,18 @@ def test_describe_bronze_columns(spark, sf0001):
     rows = tables.create_partitioned_table(spark, sf0001).collect()
     assert [r.col_name for r in rows][:3] == ["satellite_id", "satellite_name", "timestamp_utc"]
     assert [r.col_name for r in rows if r.is_partition_source] == ["timestamp_utc"]
+
+
+def test_creating_again_keeps_rows(spark, sf0001):
+    name = f"bronze.kept_{run_token()}"
+    tables.create_partitioned_table(spark, sf0001, name)
+    assert catalog.scan(spark, name).count() == read_table(spark, sf0001, "telemetry_bronze").count()
+
+
+def test_merge_leaves_no_repeated_key_on_any_day(spark, sf0001):
+    name = tables.load_bronze(spark, sf0001)
+    keys = ["satellite_id", "timestamp_utc"]
+    one = catalog.scan(spark, name).limit(1).withColumn("partition", F.lit(0))
+    catalog.upsert(spark, name, one, keys, ["partition"], staging_dir=new_work_dir(spark, "merge-test"))
+    rows = catalog.scan(spark, name)
+    assert rows.count() == rows.select(*keys).distinct().count() == read_table(spark, sf0001, "telemetry_bronze").select(*keys).distinct().count()
