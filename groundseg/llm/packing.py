@@ -144,7 +144,9 @@ def packed(pieces: DataFrame, capacity: int, turns: int = 4) -> DataFrame:
     ``pieces`` has a ``length`` from 1 to ``capacity``; other columns are kept,
     those with the added names replaced.
     """
-    waiting = staged(pieces.drop("sequence_id", "offset", "filled"), "pieces")
+    # Only lengths are packed; ids and other columns move once, to where the pieces have gone.
+    pieces = staged(pieces.drop("sequence_id", "offset", "filled", "__piece").withColumn("__piece", F.monotonically_increasing_id()), "pieces")
+    waiting = pieces.select("__piece", "length")
     columns, done, before = waiting.columns, [], None
     for turn in range(turns):
         rows = waiting.count()
@@ -160,5 +162,5 @@ def packed(pieces: DataFrame, capacity: int, turns: int = 4) -> DataFrame:
     result = done[0]
     for more in done[1:]:
         result = result.union(more)
-    return result.drop("filled")
+    return pieces.join(result.select("__piece", "sequence_id", "offset"), "__piece").drop("__piece")
 
