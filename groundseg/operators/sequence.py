@@ -3,9 +3,9 @@
 A window partitioned by satellite alone would send one satellite's whole history
 to one task; a satellite that sends a third of all rows would then bound the job.
 Instead each history is cut into time buckets.  Windows run per
-``(key, bucket)``; a small per-bucket summary, scanned per key, carries what a
+``(key, bucket)``; one small per-bucket summary, scanned per key, carries all that a
 bucket needs from the buckets before or after it (the last row, the first row,
-running totals, the last marked value), and is joined back on ``(key, bucket)``.
+running counts), and is joined back once on ``(key, bucket)``.
 
 The input is shuffled once, on ``(key, bucket)``; the windows, the exact-duplicate
 removal and the joins all reuse that partitioning, so only the summaries (one row
@@ -106,8 +106,10 @@ def neighbours(
     nxt: Sequence[str] = (),
     bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
     cluster: Sequence[str] | None = None,
+    counts: Mapping[str, Column] | None = None,
+    counts_at: Mapping[str, tuple[Column, str]] | None = None,
 ) -> DataFrame:
-    """Add the previous and next row's values within each key's ordered history.
+    """Add the previous and next row's values and running counts within each key's ordered history.
 
     Adds ``prev_<c>`` for ``c`` in ``prev``, ``next_<c>`` for ``c`` in ``nxt``,
     ``has_prev``/``has_next`` and ``seq_idx``, the 1-based position of the row
@@ -115,7 +117,12 @@ def neighbours(
     cut from; the rest break ties.  Rows without a key or a time are left out.
     ``cluster`` names the leading key columns the rows are already clustered
     on (with the bucket), when that is fewer than the whole key.
+
+    ``counts`` adds the number of rows so far that meet a condition, the row
+    itself included.  ``counts_at`` adds what such a count (or ``seq_idx``) was
+    at the latest earlier row that meets a condition, null if there is none.
     """
+    counts, counts_at = dict(counts or {}), dict(counts_at or {})
     keys = _keys(key)
     d = _ensure_bucket(df, keys, order[0], bucket_seconds)
     w = _window(keys, order)
@@ -127,21 +134,30 @@ def neighbours(
         d = d.withColumn(f"_wprev_{c}", F.lag(c).over(w))
     for c in nxt:
         d = d.withColumn(f"_wnext_{c}", F.lead(c).over(w))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumns({f"_in_{c}": F.count(F.when(met, 1)).over(upto) for c, met in counts.items()})
+    inside = {c: f"_in_{c}" for c in counts} | {"seq_idx": "_pos"}
+    d = d.withColumns({f"_at_{c}": F.when(met, F.col(inside[count])) for c, (met, count) in counts_at.items()})
 
     tail = F.struct(F.lit(True).alias("_m"), *[F.col(c) for c in prev])
     head = F.struct(F.lit(True).alias("_m"), *[F.col(c) for c in nxt])
     sw = Window.partitionBy(*keys).orderBy(BUCKET)
-    summary = (
-        d.groupBy(*keys, BUCKET)
-        .agg(F.max_by(tail, okey).alias("_tail"), F.min_by(head, okey).alias("_head"), F.count(F.lit(1)).alias("_n"))
-        .select(
-            *keys,
-            BUCKET,
-            F.lag("_tail").over(sw).alias("_ptail"),
-            F.lead("_head").over(sw).alias("_nhead"),
-            F.coalesce(F.sum("_n").over(sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        )
+    earlier = sw.rowsBetween(Window.unboundedPreceding, -1)
+    carried = {c: f"_before_{c}" for c in counts} | {"seq_idx": "_before"}
+    # Counts never fall, so the greatest one in a bucket is its last.
+    last = [F.max(c).alias(c) for c in [*inside.values(), *(f"_at_{c}" for c in counts_at)]]
+    summary = d.groupBy(*keys, BUCKET).agg(F.max_by(tail, okey).alias("_tail"), F.min_by(head, okey).alias("_head"), *last)
+    summary = summary.withColumns({carried[c]: F.coalesce(F.sum(inside[c]).over(earlier), F.lit(0)) for c in carried})
+    summary = summary.select(
+        *keys,
+        BUCKET,
+        F.lag("_tail").over(sw).alias("_ptail"),
+        F.lead("_head").over(sw).alias("_nhead"),
+        *carried.values(),
+        *[F.max(F.col(f"_at_{c}") + F.col(carried[count])).over(earlier).alias(f"_before_{c}") for c, (_, count) in counts_at.items()],
     )
+    d = d.withColumns({f"_at_{c}": F.max(f"_at_{c}").over(before) for c in counts_at})
     d = _join_carry(d, summary, keys, cluster)
     first = F.col("_pos") == 1
     cols = {}
@@ -151,71 +167,13 @@ def neighbours(
         cols[f"next_{c}"] = F.when(F.col("_is_tail"), F.col("_nhead")[c]).otherwise(F.col(f"_wnext_{c}"))
     cols["has_prev"] = ~first | F.col("_ptail").isNotNull()
     cols["has_next"] = ~F.col("_is_tail") | F.col("_nhead").isNotNull()
-    cols["seq_idx"] = F.col("_before") + F.col("_pos")
+    for c in carried:
+        cols[c] = F.col(carried[c]) + F.col(inside[c])
+    for c, (_, count) in counts_at.items():
+        cols[c] = F.coalesce(F.col(f"_at_{c}") + F.col(carried[count]), F.col(f"_before_{c}"))
     d = d.withColumns(cols)
-    drop = ["_pos", "_is_tail", "_ptail", "_nhead", "_before"]
+    drop = ["_is_tail", "_ptail", "_nhead", *inside.values(), *carried.values()]
+    drop += [f"_{x}_{c}" for c in counts_at for x in ("at", "before")]
     drop += [f"_wprev_{c}" for c in prev] + [f"_wnext_{c}" for c in nxt]
     return d.drop(*drop)
 
-
-def running(
-    df: DataFrame,
-    key,
-    order: Sequence[str],
-    sums: Mapping[str, Column] | None = None,
-    last_before: Mapping[str, Column] | None = None,
-    last_upto: Mapping[str, Column] | None = None,
-    bucket_seconds: float = DEFAULT_BUCKET_SECONDS,
-    cluster: Sequence[str] | None = None,
-) -> DataFrame:
-    """Add running values over each key's ordered history.
-
-    ``sums``: running total of an expression up to and including the row.
-    ``last_upto``: the last non-null value of an expression up to and including
-    the row (a forward fill).  ``last_before``: the same, over earlier rows only.
-    """
-    sums = dict(sums or {})
-    last_before = dict(last_before or {})
-    last_upto = dict(last_upto or {})
-    keys = _keys(key)
-    d = _ensure_bucket(df, keys, order[0], bucket_seconds)
-    w = _window(keys, order)
-    okey = _order_key(order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-
-    aggs = []
-    for name, e in sums.items():
-        d = d.withColumn(f"_in_{name}", e)
-        aggs.append(F.sum(f"_in_{name}").alias(f"_tot_{name}"))
-    for name, e in {**last_before, **last_upto}.items():
-        d = d.withColumn(f"_in_{name}", e)
-        ordered = F.when(F.col(f"_in_{name}").isNotNull(), okey)
-        aggs.append(F.max_by(F.col(f"_in_{name}"), ordered).alias(f"_tot_{name}"))
-    if not aggs:
-        return d
-
-    prior = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = []
-    for name in sums:
-        carried.append(F.sum(f"_tot_{name}").over(prior).alias(f"_carry_{name}"))
-    for name in {**last_before, **last_upto}:
-        carried.append(F.last(f"_tot_{name}", ignorenulls=True).over(prior).alias(f"_carry_{name}"))
-    summary = d.groupBy(*keys, BUCKET).agg(*aggs).select(*keys, BUCKET, *carried)
-
-    cols = {}
-    for name in sums:
-        cols[name] = F.sum(f"_in_{name}").over(upto)
-    for name in last_before:
-        cols[name] = F.last(f"_in_{name}", ignorenulls=True).over(before)
-    for name in last_upto:
-        cols[name] = F.last(f"_in_{name}", ignorenulls=True).over(upto)
-    d = _join_carry(d.withColumns(cols), summary, keys, cluster)
-    out = {}
-    for name in sums:
-        out[name] = F.col(name) + F.coalesce(F.col(f"_carry_{name}"), F.lit(0))
-    for name in {**last_before, **last_upto}:
-        out[name] = F.coalesce(F.col(name), F.col(f"_carry_{name}"))
-    d = d.withColumns(out)
-    names = [*sums, *last_before, *last_upto]
-    return d.drop(*[f"_in_{n}" for n in names], *[f"_carry_{n}" for n in names])

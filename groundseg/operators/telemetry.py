@@ -104,31 +104,30 @@ def state_runs(
 
     Returns satellite_id, start_ts, end_ts, records, complete (rows of other
     states exist before and after), next_state (state of the row after the block)
-    plus the ``extra`` aggregates.  Blocks are found by marking each block's first
-    row and forward-filling that mark, so a block may span any number of time
-    buckets and tasks.
+    plus the ``extra`` aggregates.  The rows of a block have the same latest row
+    of another state before them, so a block may span any number of time buckets
+    and tasks.
     """
     d = ordered.select("satellite_id", *ORDER, F.col("power.battery_v").alias("battery_v"), sequence.BUCKET)
-    n = sequence.neighbours(d, "satellite_id", ORDER, prev=["state"], nxt=["state"], bucket_seconds=bucket_seconds)
-    mine = F.col("state") == state
-    start = mine & (~F.col("has_prev") | ~F.col("prev_state").eqNullSafe(F.lit(state)))
-    mark = F.when(start, F.struct(F.col("timestamp_utc").alias("ts"), F.col("has_prev").alias("after_other")))
-    r = sequence.running(n, "satellite_id", ORDER, last_upto={"_run": mark}, bucket_seconds=bucket_seconds)
+    mine = F.col("state").eqNullSafe(F.lit(state))
+    n = sequence.neighbours(d, "satellite_id", ORDER, nxt=["state"], bucket_seconds=bucket_seconds,
+                            counts_at={"_other": (~mine, "seq_idx")})
     okey = F.struct(*ORDER)
     aggs = [
+        F.min("timestamp_utc").alias("start_ts"),
         F.max("timestamp_utc").alias("end_ts"),
         F.count(F.lit(1)).alias("records"),
         F.max_by(F.col("has_next"), okey).alias("_before_other"),
         F.max_by(F.col("next_state"), okey).alias("next_state"),
     ]
     aggs += [e.alias(k) for k, e in (extra or {}).items()]
-    g = r.filter(mine).groupBy("satellite_id", "_run").agg(*aggs)
+    g = n.filter(mine).groupBy("satellite_id", "_other").agg(*aggs)
     return g.select(
         "satellite_id",
-        F.col("_run.ts").alias("start_ts"),
+        "start_ts",
         "end_ts",
         "records",
-        (F.col("_run.after_other") & F.col("_before_other")).alias("complete"),
+        (F.col("_other").isNotNull() & F.col("_before_other")).alias("complete"),
         F.when(F.col("_before_other"), F.col("next_state")).alias("next_state"),
         *list((extra or {}).keys()),
     )

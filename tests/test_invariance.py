@@ -20,12 +20,12 @@ def bronze(spark, data_root):
 
 @pytest.mark.parametrize("width", [30.0, 86400.0 * 30])
 def test_audits_do_not_depend_on_bucket_width(spark, bronze, width):
-    base = audits.with_history(audits.audit_frame(bronze))
-    other = audits.with_history(audits.audit_frame(bronze, width), width)
+    base = audits.audit_frame(bronze)
+    other = audits.audit_frame(bronze, width)
     for job in (audits.power_checks, audits.schedule_checks, audits.anomaly_rates):
         ok, msg = same_rows(_rows(job(base)), _rows(job(other)))
         assert ok, (job.__name__, msg)
-    ok, msg = same_rows(_rows(audits.transition_violations(base)), _rows(audits.transition_violations(other, 30, width)))
+    ok, msg = same_rows(_rows(audits.transition_violations(base)), _rows(audits.transition_violations(other, 30)))
     assert ok, msg
     ordered = telemetry.ordered_distinct(bronze)
     ordered_other = telemetry.ordered_distinct(bronze, width)

@@ -28,31 +28,29 @@ def history(spark):
     return spark.createDataFrame(rows, "sat string, ts timestamp, state string, v double, flag int")
 
 
-def test_neighbours_and_running_match_whole_window(history):
+def test_neighbours_and_counts_match_whole_window(history):
     order = ["ts", "state", "v"]
-    n = sequence.neighbours(history, "sat", order, prev=["v", "state"], nxt=["v"], bucket_seconds=600)
-    r = sequence.running(
-        n, "sat", order, sums={"cum": F.col("flag")},
-        last_upto={"mark": F.when(F.col("flag") == 1, F.col("v"))},
-        last_before={"mark_before": F.when(F.col("flag") == 1, F.col("v"))},
-        bucket_seconds=600,
+    r = sequence.neighbours(
+        history, "sat", order, prev=["v", "state"], nxt=["v"], bucket_seconds=600,
+        counts={"cum": F.col("flag") == 1},
+        counts_at={"cum_at_x": (F.col("state") == "X", "cum"), "idx_at_flag": (F.col("flag") == 1, "seq_idx")},
     )
     got = {(x.sat, x.v): x for x in r.collect()}
 
     w = Window.partitionBy("sat").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    mark = F.when(F.col("flag") == 1, F.col("v"))
-    ref = history.select(
+    numbered = history.withColumns({"idx": F.row_number().over(w), "cum": F.sum("flag").over(upto)})
+    ref = numbered.select(
         "sat", "v", F.lag("v").over(w).alias("pv"), F.lag("state").over(w).alias("ps"),
-        F.lead("v").over(w).alias("nv"), F.row_number().over(w).alias("idx"),
-        F.sum("flag").over(upto).alias("cum"), F.last(mark, True).over(upto).alias("mark"),
-        F.last(mark, True).over(before).alias("mb"),
+        F.lead("v").over(w).alias("nv"), "idx", "cum",
+        F.last(F.when(F.col("state") == "X", F.col("cum")), True).over(before).alias("at_x"),
+        F.last(F.when(F.col("flag") == 1, F.col("idx")), True).over(before).alias("at_flag"),
     ).collect()
     assert len(got) == len(ref)
     for e in ref:
         g = got[(e.sat, e.v)]
-        assert (g.prev_v, g.next_v, g.seq_idx, g.cum, g.mark, g.mark_before) == (e.pv, e.nv, e.idx, e.cum, e.mark, e.mb)
+        assert (g.prev_v, g.next_v, g.seq_idx, g.cum, g.cum_at_x, g.idx_at_flag) == (e.pv, e.nv, e.idx, e.cum, e.at_x, e.at_flag)
         assert g.has_prev == (e.idx > 1) and g.has_next == (e.nv is not None)
         if e.idx > 1:
             assert g.prev_state == e.ps
@@ -66,8 +64,7 @@ def test_hot_key_is_split_across_buckets(history):
 
 def test_rows_are_shuffled_once(history):
     d = sequence.distinct_by_bucket(history, "sat", "ts", 600)
-    n = sequence.neighbours(d, "sat", ["ts", "state", "v"], prev=["v"], bucket_seconds=600)
-    r = sequence.running(n, "sat", ["ts", "state", "v"], sums={"c": F.col("flag")}, bucket_seconds=600)
+    r = sequence.neighbours(d, "sat", ["ts", "state", "v"], prev=["v"], bucket_seconds=600, counts={"c": F.col("flag") == 1})
     r.collect()
     plan = r._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
@@ -75,10 +72,12 @@ def test_rows_are_shuffled_once(history):
     # Above the row-level windows there is never a second exchange of the rows:
     # only the per-bucket summaries are shuffled again.
     for i, ln in enumerate(lines):
-        if ln.startswith("Window [row_number") or ln.startswith("Window [sum(flag"):
+        if ln.startswith("Window [row_number") or ln.startswith("Window [count("):
             assert not any(x.startswith("Exchange") for x in lines[max(0, i - 3):i]), "\n".join(lines)
     row_shuffles = [ln for ln in lines if "REPARTITION_BY_COL" in ln and not ln.startswith("ReusedExchange")]
     assert len(row_shuffles) == 1, "\n".join(lines)
+    # The shuffled rows are read twice: for the summary and for the result.
+    assert len([ln for ln in lines if "ReusedExchange" in ln or "REPARTITION_BY_COL" in ln]) == 2, "\n".join(lines)
 
 
 def test_sub_keys_clustered_on_leading_key(history):
