@@ -123,14 +123,20 @@ def keyed(docs: DataFrame, like: Similarity, keep: list[str] | None = None) -> D
 
 
 def _with_partners(sets: DataFrame, like: Similarity) -> DataFrame:
-    """Keys of the sets that share enough prefix tokens with other sets to have a similar one."""
-    single = sets.select("key", "n", F.explode("probe").alias("token"))
-    common = single.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("token")
-    found = single.join(common, "token").groupBy("key", "n").agg(F.count_distinct("token").alias("shared"))
+    """Keys of the sets that share enough prefix tokens with other sets to have a similar one.
+
+    A token found in one set only names that set, so what a set shares is its
+    prefix less such tokens, and tokens never have to be joined back to sets.
+    """
+    single = sets.select("key", F.explode("probe").alias("token"))
+    rare = single.groupBy("token").agg(F.min("key").alias("key"), F.max("key").alias("last")).where("key = last")
+    rare = rare.groupBy("key").agg(F.count("*").alias("rare"))
+    prefixes = sets.where("size(probe) > 0").groupBy("key").agg(F.max("n").alias("n"), F.max(F.size("probe")).alias("length"))
+    shared = F.col("length") - F.coalesce("rare", F.lit(0))
     # Similarity.shared_least as column arithmetic.
     least = F.floor((F.col("n") * like.percent + 99) / 100)
     missing = least - F.floor((least * like.percent + 99) / 100)
-    return found.where(F.col("shared") >= F.floor(missing * 6 / 10) + 1).select("key")
+    return prefixes.join(rare, "key", "left").where(shared >= F.floor(missing * 6 / 10) + 1).select("key")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, like: Similarity) -> DataFrame:
