@@ -11,7 +11,8 @@ more than the least prefix, two similar sets share k tokens of their prefixes.
    into one class more than two similar sets can differ in, so they agree on
    all tokens of some class; the combination of a class's tokens is the index.
 3. Sets that share an index entry are compared by size and by parity bits,
-   which never reject a true pair, and then verified on all their tokens.
+   which never reject a true pair: first few bits, then twice as many as a set
+   has tokens.  What is left is verified on all tokens.
 
 Of a large family of copies not all pairs are compared in full: first every set
 with its smallest candidate, then only pairs that are not yet connected.
@@ -262,8 +263,46 @@ def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
+def _wide_parity(tokens: np.ndarray) -> np.ndarray:
+    """Parity bits of a set, a power of two and at least twice as many as its tokens."""
+    bits = 1 << max(6, (2 * len(tokens) - 1).bit_length())
+    return np.packbits((np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
+
+
+def _folded(parity: np.ndarray, size: int) -> np.ndarray:
+    """The same set's parity bits in ``size`` bytes: halves add up modulo two."""
+    while len(parity) > size:
+        parity = parity[: len(parity) // 2] ^ parity[len(parity) // 2 :]
+    return parity
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs that may be similar by their wide parity bits, a thirtieth of the size of their tokens."""
+
+    def wide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parity = [_wide_parity(np.frombuffer(tokens.as_buffer(), np.uint64)).tobytes() for tokens in batch["tokens"]]
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["n"], pa.array(parity, pa.binary())], ["key", "n", "wide"])
+
+    traits = sets.select("key", "n", "tokens").mapInArrow(wide, "key long, n long, wide binary")
+    both = pairs.join(traits.toDF("a", "n", "left"), "a").join(traits.toDF("b", "m", "right"), "b").select("a", "b", F.expr("n + m").alias("total"), "left", "right")
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unlike = []
+            for left, right in zip(batch["left"], batch["right"], strict=True):
+                x, y = np.frombuffer(left.as_buffer(), np.uint8), np.frombuffer(right.as_buffer(), np.uint8)
+                size = min(len(x), len(y))
+                unlike.append(int(np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum()))
+            near = np.array(unlike, np.int64) * (100 + like.percent) <= batch["total"].to_numpy() * (100 - like.percent)
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(near)), batch["b"].filter(pa.array(near))], ["a", "b"])
+
+    return both.mapInArrow(step, "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """The pairs that are similar by all their tokens."""
+    pairs = _plausible(pairs, sets, like)
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("left")), "a")
     both = both.join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("right")), "b").select("a", "b", "left", "right")
 
