@@ -64,7 +64,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def row_slices(bounds: np.ndarray, size: int = 4 * SLICE_BYTES) -> Iterator[tuple[int, int]]:
+def row_slices(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of whole rows with about ``size`` bytes each; a longer row stands alone."""
     lo = 0
     while lo < len(bounds) - 1:
