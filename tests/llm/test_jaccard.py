@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from groundseg.llm.jaccard import Similarity, similar_groups
+from groundseg.llm.jaccard import Similarity, _folded, _wide_parity, similar_groups
 
 
 def expected(rows, like):
@@ -59,3 +60,13 @@ def test_groups_equal_all_pairs(spark, like):
 
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string"), Similarity()).count() == 0
+
+
+def test_parity_never_counts_more_than_the_difference():
+    rng = np.random.default_rng(1)
+    for size in (1, 40, 1000, 5000):
+        left = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        right = np.unique(np.append(left[: size * 9 // 20], rng.integers(0, 1 << 63, 3).astype(np.uint64)))
+        x, y = _wide_parity(left), _wide_parity(right)
+        least = min(len(x), len(y))
+        assert 0 < np.bitwise_count(_folded(x, least) ^ _folded(y, least)).sum() <= len(np.setxor1d(left, right))
