@@ -345,19 +345,18 @@ def similar_groups(docs: DataFrame, like: Similarity, doc_id: str = "doc_id") ->
 
 
 def one_of_each_group(docs: DataFrame, like: Similarity, doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` with one row of each group of similar texts: the one with the smallest id.
+    """``docs`` with one row of each group of similar texts: one with the smallest id.
 
-    Texts without words all stay.  Of rows that share the kept id, also null
-    ids, those with different sets stay; of wholly equal rows one stays.
+    Texts without words all stay.  Each row is judged by its own text, so rows
+    with one id, or without an id, go or stay independently of each other.
     """
-    found = staged(similar_groups(docs, like, doc_id), "set-groups")
-    gone = found.where("key is not null").where(~F.col(doc_id).eqNullSafe(F.col("component_id")))
-    again = found.where("key is not null").groupBy(F.col(doc_id).alias("id")).count().where("count > 1").select("id", F.lit(True).alias("again"))
-    gone = gone.select(F.col(doc_id).alias("id")).distinct().withColumn("gone", F.lit(True))
-    marks = staged(gone.join(again, "id", "full"), "set-marks").withColumnRenamed("id", "__id")
+    row = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"), F.xxhash64("text").alias("print"))
+    found = staged(similar_groups(docs.select(row.alias("row"), "text"), like, "row"), "set-groups").where("key is not null")
+    marks = found.groupBy(F.col("row.id").alias("__id"), F.col("row.print").alias("__print")).agg(F.max(F.col("row") != F.col("component_id")).alias("__gone"), F.count("*").alias("__rows"))
+    marks = staged(marks.where("__gone or __rows > 1").drop("__rows"), "set-marks")
     if marks.count() <= BROADCAST_KEYS:
         marks = F.broadcast(marks)
-    out = docs.join(marks, docs[doc_id].eqNullSafe(marks["__id"]), "left")
-    once = out.where("gone is null and again is null").select(docs.columns)
-    repeated = out.where("gone is null and again").select(docs.columns).dropDuplicates([doc_id, "text"])
+    out = docs.join(marks, docs[doc_id].eqNullSafe(marks["__id"]) & (F.xxhash64(docs["text"]) == marks["__print"]), "left")
+    once = out.where("__gone is null").select(docs.columns)
+    repeated = out.where("not __gone").select(docs.columns).dropDuplicates([doc_id, "text"])
     return once.unionByName(repeated)

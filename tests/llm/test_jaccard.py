@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from groundseg.llm.jaccard import Similarity, _folded, _wide_parity, similar_groups
+from groundseg.llm.jaccard import Similarity, _folded, _wide_parity, one_of_each_group, similar_groups
 
 
 def expected(rows, like):
@@ -70,3 +70,16 @@ def test_parity_never_counts_more_than_the_difference():
         x, y = _wide_parity(left), _wide_parity(right)
         least = min(len(x), len(y))
         assert 0 < np.bitwise_count(_folded(x, least) ^ _folded(y, least)).sum() <= len(np.setxor1d(left, right))
+
+
+def test_rows_of_one_id_are_judged_by_their_own_texts(spark):
+    rng = random.Random(9)
+    some = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(60))
+    first, second, third, clean, other = (some() for _ in range(5))
+    stay = [(1, first), (7, clean), (7, other), (7, ""), (7, None), (None, second), (3, third), (None, "")]
+    go = [(7, first + " end"), (None, second + " end"), (None, second), (7, third), (None, first), (3, third)]
+    left = one_of_each_group(spark.createDataFrame(stay + go, "doc_id long, text string").repartition(3), Similarity(5, 80)).collect()
+    left = [(r["doc_id"], r["text"]) for r in left]
+    either = {(None, second), (None, second + " end")}  # neither has the smaller id
+    assert len(left) == len(stay) and len(either & set(left)) == 1
+    assert set(left) - either == set(stay) - either
