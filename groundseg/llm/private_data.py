@@ -1,19 +1,21 @@
 """Personal data in documents, and words that give it away, with built-in column functions only.
 
 Emails, IP addresses, payment cards and phone numbers are found by pattern.  A
-word can reveal such a value without naming it: if a word hardly ever stands
-anywhere but near one value, whoever reads the word knows the value.  How much a
-word t discloses of a value c is its pointwise mutual information with c as a
+word can reveal such a value without naming it: if a word hardly ever stands in
+a document without one value, whoever reads the word knows the value.  How much
+a word t discloses of a value c is its pointwise mutual information with c as a
 share of c's own information,
 
-    (log p(c near t) - log p(c)) / -log p(c),
+    (log p(c in a document with t) - log p(c)) / -log p(c),
 
-with all counts taken over the whole corpus: 1 if the word never stands alone,
-about 0 if it has nothing to do with the value.
+with all counts taken over the different texts of the whole corpus: 1 if the
+word never stands without the value, about 0 if it has nothing to do with it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-#: A term is a word of four letters or more that is whole within its window.
-TERM = r"(?<=[^\p{L}\p{N}])\p{L}{4,}(?=[^\p{L}\p{N}])"
-#: Characters before and after a value that may hold revealing terms.
-WINDOW = 80
+#: A term is a whole word of letters.
+TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}+(?![\p{L}\p{N}])"
 
 _SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
 
@@ -94,66 +94,114 @@ def base_spans(docs: DataFrame) -> DataFrame:
     return docs.withColumn("base", F.array_sort(F.concat(*kinds))).drop(*(f"__{k}" for k in PATTERNS))
 
 
-def _terms_nearby(docs: DataFrame) -> DataFrame:
-    """Terms within reach of each value: ``doc``, the ``entity``, the ``term``, its place, and a hash of the surroundings."""
-    value = F.explode("base").alias("near")
-    near = docs.where(F.size("base") > 0).select("doc", "text", "base", value)
-    begin = F.greatest(F.col("near.start") - WINDOW, F.lit(0))
-    view = F.substring(F.col("text"), (begin + 1).cast("int"), (F.col("near.end") + WINDOW - begin).cast("int"))
-    entity = F.concat_ws(":", "near.kind", F.lower(F.when(F.col("near.kind").isin("card", "phone"), F.regexp_replace("near.value", "[^0-9]", "")).otherwise(F.col("near.value"))))
-    near = near.select("doc", "base", entity.alias("entity"), begin.alias("begin"), view.alias("view"))
-    near = near.withColumn("words", F.regexp_extract_all("view", F.lit(TERM), 0)).withColumn("context", F.xxhash64("view"))
-    near = near.withColumn("term", F.explode(_spans(F.col("view"), F.col("words"), TERM, "term", len(PATTERNS))))
-    start, end = F.col("begin") + F.col("term.start"), F.col("begin") + F.col("term.end")
-    free = ~F.exists("base", lambda b: (b["start"] < end) & (b["end"] > start))
-    return near.where(free).select("doc", "entity", F.lower("term.value").alias("term"), start.alias("start"), end.alias("end"), "context")
+def _entity(span: Column) -> Column:
+    """A value's kind and its normal form: digits only, or lower case."""
+    digits = F.regexp_replace(span["value"], "[^0-9]", "")
+    return F.concat_ws(":", span["kind"], F.lower(F.when(span["kind"].isin("card", "phone"), digits).otherwise(span["value"])))
+
+
+def _text_key() -> Column:
+    return F.concat_ws(":", F.xxhash64("text"), F.char_length("text"))
+
+
+def _different_texts(docs: DataFrame) -> DataFrame:
+    """One row for each text of ``base_spans``: its key ``doc``, distinct ``words`` outside the values, distinct ``entities``, and ``origin``.
 
+    The origin is the smallest hash of three words in a row, which near copies
+    mostly share and other texts hardly ever do; only texts with values have one.
+    """
+    plain = F.when(F.size("base") > 0, _replaced("base", lambda s: F.lit(" "))).otherwise(F.col("text"))
+    # Each word is folded by itself, since lower case can bring in characters that are no letters.
+    words = F.split(F.lower(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), " ")
+    docs = docs.where("text is not null").select(_text_key().alias("doc"), words.alias("words"), F.array_distinct(F.transform("base", _entity)).alias("entities"))
+    three = F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, F.size("words")).alias("b"), F.slice("words", 3, F.size("words")).alias("c"))
+    origin = F.when(F.size("entities") > 0, F.array_min(F.transform(three, lambda x: F.xxhash64(x))))
+    return docs.select("doc", F.array_distinct("words").alias("words"), "entities", origin.alias("origin")).dropDuplicates(["doc"])
+
+
+def _alike(found: DataFrame, name: str) -> DataFrame:
+    """How many texts (``count``) hold each ``name``, and ``same``, which is equal for those found in exactly the same texts."""
+    return found.groupBy(name).agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("doc")).alias("same"))
 
-def revealing_terms(docs: DataFrame, nearby: DataFrame, least_contexts: int, threshold: float) -> DataFrame:
-    """Pairs of ``term`` and ``entity`` with the term's ``disclosure`` of the entity, from ``threshold`` on.
 
-    Pairs seen in fewer than ``least_contexts`` different surroundings tell
-    nothing: copies of one text are one.
+def revealing_terms(texts: DataFrame, least_contexts: int, threshold: float) -> DataFrame:
+    """Each ``term`` that discloses some value from ``threshold`` on, with its greatest ``disclosure``.
+
+    Pairs seen in texts of fewer than ``least_contexts`` origins tell nothing:
+    copies of one text are one.  Nor do pairs that chance alone would bring
+    about among so many terms, as it does with values found in many texts.
+    Terms found in exactly the same texts are compared as one, and so are values.
     """
-    pairs = nearby.groupBy("term", "entity").agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= least_contexts)
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term"))
-    counts = words.groupBy("term").agg(F.count("*").alias("alone"))  # combined before the shuffle and before the join
-    total = docs.agg(F.sum(F.char_length("text")).alias("n")).first()["n"] or 1
-    information = -F.log2(F.col("together") / F.lit(float(total)))
-    share = F.least(F.col("together") / F.col("alone"), F.lit(1.0))
-    scored = pairs.join(counts, "term").withColumn("disclosure", (F.log2(share) + information) / information)
-    return scored.where(F.col("disclosure") >= threshold).select("term", "entity", "disclosure")
+    total = texts.count()
+    held = texts.where(F.size("entities") > 0)
+    values = _alike(held.select("doc", F.explode("entities").alias("entity")), "entity").where(F.col("count") >= least_contexts)
+    values = values.groupBy("same", "count").agg(F.min("entity").alias("entity")).select("entity", F.col("count").alias("of_value"))
+    holders = held.select("doc", "origin", F.explode("entities").alias("entity")).join(values, "entity")
+    holders = staged(holders.select("doc", "origin", "entity", "of_value"), "value-texts")
+    words = held.join(holders.select("doc").distinct(), "doc").select("doc", F.explode("words").alias("term")).where(F.col("term").rlike(rf"^{TERM}\z"))
+    words = staged(words, "value-terms")
+    # Terms are counted in all texts first and joined then, so the words themselves are never shuffled.
+    everywhere = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("of_term")).where(F.col("of_term") >= least_contexts)
+    terms = _alike(words, "term").where(F.col("count") >= least_contexts).join(everywhere, "term")
+    # A disclosure from the threshold on takes this share of a term's texts at least, for the rarest value.
+    least_share = (least_contexts / max(total, least_contexts)) ** (1 - threshold)
+    terms = staged(terms.where(F.col("count") >= F.col("of_term") * least_share * (1 - 1e-9)), "value-terms")
+    compared = terms.groupBy("same", "count", "of_term").agg(F.min("term").alias("term"))
+    pairs = words.join(compared.select("term", "same", "count", "of_term"), "term").join(holders, "doc")
+    pairs = pairs.groupBy("same", "count", "of_term", "entity", "of_value").agg(F.count("*").alias("together"), F.count_distinct("origin").alias("contexts"))
+    information = -F.log2(F.col("together") / F.lit(float(max(total, 1))))
+    gain = F.log2(F.col("together") / F.col("of_term")) + information
+    pairs = pairs.where((F.col("contexts") >= least_contexts) & (information > 0) & (F.col("together") * gain > F.log2(F.lit(float(everywhere.count() + 1)))))
+    scored = pairs.withColumn("disclosure", F.try_divide(gain, information)).where(F.col("disclosure") >= threshold)
+    scored = scored.groupBy("same", "count", "of_term").agg(F.max("disclosure").alias("disclosure"))
+    return terms.join(scored, ["same", "count", "of_term"]).select("term", "disclosure")
 
 
 def private_spans(docs: DataFrame, doc_id: str = "doc_id", least_contexts: int = 3, generalise: float = 0.95, remove: float = 0.99) -> DataFrame:
     """``docs`` with ``spans``: all personal data and revealing terms, sorted by start (``start``, ``rank``, ``end``, ``kind``).
 
-    Terms that disclose a nearby value from ``generalise`` on have kind "term",
-    from ``remove`` on "secret".  Repeated rows get the same spans.
+    Terms that disclose a value from ``generalise`` on have kind "term", from
+    ``remove`` on "secret", wherever they stand.  Repeated rows get the same spans.
     """
-    doc = F.concat_ws(":", F.coalesce(F.col(doc_id).cast("string"), F.lit("")), F.xxhash64("text"), F.char_length("text"))
-    docs = base_spans(docs.drop("spans").withColumn("doc", doc))
-    nearby = staged(_terms_nearby(docs), "terms-nearby")
-    known = revealing_terms(docs, nearby, least_contexts, generalise)
-    kind = F.when(F.max("disclosure") >= remove, "secret").otherwise("term")
-    more = nearby.join(known, ["term", "entity"]).groupBy("doc", "start", "end").agg(kind.alias("kind"))
-    more = more.groupBy("doc").agg(F.collect_list(F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "end", "kind")).alias("terms"))
-    base = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
-    none = F.array().cast("array<struct<start:bigint,rank:int,end:bigint,kind:string>>")
-    return docs.join(more, "doc", "left").withColumn("spans", F.array_sort(F.concat(base, F.coalesce("terms", none)))).drop("terms", "doc")
+    docs = base_spans(docs.drop("spans"))
+    texts = staged(_different_texts(docs), "different-texts")
+    known = staged(revealing_terms(texts, least_contexts, generalise), "revealing-terms")
+    found = texts.select("doc", F.explode("words").alias("term")).join(known, "term").groupBy("doc")
+    secret = F.col("disclosure") >= remove
+    found = found.agg(F.collect_list(F.when(secret, F.col("term"))).alias("__secret"), F.collect_list(F.when(~secret, F.col("term"))).alias("__term"))
+    docs = docs.withColumn("__doc", _text_key()).join(found.withColumnRenamed("doc", "__doc"), "__doc", "left")
 
+    words = _spans(F.col("text"), F.regexp_extract_all("text", F.lit(TERM), 0), TERM, "term", len(PATTERNS))
 
-def sanitised() -> Column:
-    """The text of a row of ``private_spans`` with each span named by its kind, or taken out if it is a secret term."""
+    def revealing(s: Column) -> Column:
+        known = F.array_contains("__secret", F.lower(s["value"])) | F.array_contains("__term", F.lower(s["value"]))
+        return known & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
+
+    def place(s: Column, kind: Column) -> Column:
+        return F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), kind.alias("kind"))
+
+    terms = F.transform(F.filter(words, revealing), lambda s: place(s, F.when(F.array_contains("__secret", F.lower(s["value"])), "secret").otherwise("term")))
+    base = F.transform("base", lambda s: place(s, s["kind"]))
+    spans = F.when(F.col("__secret").isNotNull(), F.array_sort(F.concat(base, terms))).otherwise(base)
+    return docs.withColumn("spans", spans).drop("__doc", "__secret", "__term")
+
+
+def _replaced(spans: str, mask: Callable[[Column], Column]) -> Column:
+    """The text with ``mask`` of each span in its place; of spans that overlap, the first one's."""
     text, start = F.col("text"), F.struct(F.lit(0).cast("bigint").alias("done"), F.array().cast("array<string>").alias("parts"))
 
     def add(a: Column, s: Column) -> Column:
         gap = F.substring(text, (a["done"] + 1).cast("int"), F.greatest(s["start"] - a["done"], F.lit(0)).cast("int"))
-        mask = F.when((s["kind"] == "secret") | (s["start"] < a["done"]), "").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        return F.struct(F.greatest(a["done"], s["end"]).alias("done"), F.concat(a["parts"], F.array(gap, mask)).alias("parts"))
+        put = F.when(s["start"] < a["done"], "").otherwise(mask(s))
+        return F.struct(F.greatest(a["done"], s["end"]).alias("done"), F.concat(a["parts"], F.array(gap, put)).alias("parts"))
 
-    last = F.aggregate("spans", start, add, lambda a: F.concat(F.array_join(a["parts"], ""), F.substring(text, (a["done"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size("spans") > 0, last).otherwise(text)
+    return F.aggregate(spans, start, add, lambda a: F.concat(F.array_join(a["parts"], ""), F.substring(text, (a["done"] + 1).cast("int"), F.length(text))))
+
+
+def sanitised() -> Column:
+    """The text of a row of ``private_spans`` with each span named by its kind, or taken out if it is a secret term."""
+    named = _replaced("spans", lambda s: F.when(s["kind"] == "secret", "").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))
+    return F.when(F.size("spans") > 0, named).otherwise(F.col("text"))
 
 
 def listed(spans: Column) -> Column:

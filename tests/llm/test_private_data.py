@@ -56,5 +56,25 @@ def test_revealing_terms_are_masked(spark):
             assert r["clean"] == r["text"] and not r["spans"]
 
 
+def made_up_words(seed, letters="abcdefgh"):
+    rng = random.Random(seed)
+    words = ["".join(rng.choice(letters) for _ in range(5)) for _ in range(60)]
+    return lambda n: " ".join(rng.choice(words) for _ in range(n))
+
+
+def cleaned(spark, rows):
+    out = private_spans(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).withColumn("clean", sanitised()).collect()
+    return {r["doc_id"]: r["clean"] for r in out}
+
+
+def test_revealing_terms_are_masked_wherever_they_stand(spark):
+    some = made_up_words(7)
+    rows = [(i, f"{some(3)} Quillfeather {some(300)} q.f@mail.example {some(5)}") for i in range(30)]
+    rows += [(100, f"{some(20)} QUILLFEATHER {some(20)} Quillfeather, {some(9)}")] + [(200 + i, some(60)) for i in range(300)]
+    clean = cleaned(spark, rows)
+    assert not any("quillfeather" in text.lower() for text in clean.values())
+    assert all(clean[i] == text for i, text in rows if i >= 200)
+
+
 def test_empty_table(spark):
     assert private_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
