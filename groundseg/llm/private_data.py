@@ -149,7 +149,7 @@ def revealing_terms(texts: DataFrame, least_contexts: int, threshold: float) ->
     compared = terms.groupBy("same", "count", "of_term").agg(F.min("term").alias("term"))
     pairs = words.join(compared.select("term", "same", "count", "of_term"), "term").join(holders, "doc")
     pairs = pairs.groupBy("same", "count", "of_term", "entity", "of_value").agg(F.count("*").alias("together"), F.count_distinct("origin").alias("contexts"))
-    information = -F.log2(F.col("together") / F.lit(float(max(total, 1))))
+    information = -F.log2(F.col("of_value") / F.lit(float(max(total, 1))))
     gain = F.log2(F.col("together") / F.col("of_term")) + information
     pairs = pairs.where((F.col("contexts") >= least_contexts) & (information > 0) & (F.col("together") * gain > F.log2(F.lit(float(everywhere.count() + 1)))))
     scored = pairs.withColumn("disclosure", F.try_divide(gain, information)).where(F.col("disclosure") >= threshold)

@@ -76,5 +76,13 @@ def test_revealing_terms_are_masked_wherever_they_stand(spark):
     assert all(clean[i] == text for i, text in rows if i >= 200)
 
 
+def test_words_that_meet_a_frequent_value_by_chance_stay(spark):
+    some = made_up_words(8)
+    footer = " desk@mail.example"
+    rows = [(i, some(40) + (" marble" if i < 20 else "") + (footer if i % 2 or i < 18 else "")) for i in range(200)]
+    clean = cleaned(spark, rows)
+    assert all(clean[i] == text.replace("desk@mail.example", "[EMAIL]") for i, text in rows)
+
+
 def test_empty_table(spark):
     assert private_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
