@@ -30,8 +30,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-#: A term is a whole word of letters.
-TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}+(?![\p{L}\p{N}])"
+#: A term is a whole word of letters, however short; a text's start and end are borders too.
+TERM = r"(?<![\p{L}\p{N}])\p{L}++(?![\p{L}\p{N}])"
 
 _SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
 

@@ -84,5 +84,12 @@ def test_words_that_meet_a_frequent_value_by_chance_stay(spark):
     assert all(clean[i] == text.replace("desk@mail.example", "[EMAIL]") for i, text in rows)
 
 
+def test_short_names_and_names_at_the_ends_of_a_text_are_terms(spark):
+    some = made_up_words(9)
+    rows = [(i, f"Lee {some(20)} k.l@mail.example {some(20)} 李") for i in range(8)] + [(100 + i, some(40)) for i in range(200)]
+    clean = cleaned(spark, rows)
+    assert all(clean[i] == text.replace("Lee", "").replace("李", "").replace("k.l@mail.example", "[EMAIL]") for i, text in rows)
+
+
 def test_empty_table(spark):
     assert private_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
