@@ -325,6 +325,9 @@ def similar_groups(docs: DataFrame, like: Similarity, doc_id: str = "doc_id") ->
     Equal sets are linked.  A text without words has no set: size 0, no key,
     linked with nothing.  Rows with one id and different texts join their
     groups; a null id is never the smallest of a group that has others.
+
+    Gives groups only, not the links or their number: sets that are already
+    connected are not compared with each other.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.col("text"))
     sets = staged(keyed(docs, like, keep=["id"]), "set-prefixes")
