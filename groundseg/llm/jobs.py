@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundseg.llm.contamination import marked
+from groundseg.llm.filter_audit import failures, filter_orders
 from groundseg.llm.jaccard import Similarity, similar_groups
 from groundseg.llm.linear import Recipe, fit, scored
 from groundseg.llm.packing import packed, token_pieces
 from groundseg.llm.private_data import PATTERNS, listed, number_of, private_spans
 from groundseg.llm.quality import QUALITY
+from groundseg.llm.resampling import drawn, weighted
 from groundseg.llm.token_counts import token_counts
 from groundseg.llm.toxicity import TOXICITY
 from groundseg.llm.url_filter import Rule, judged
@@ -104,3 +106,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(read_table(spark, data_dir, "pages"), folder)
     ids = [F.expr(f"try_cast({c} as bigint)").alias(c) for c in ("page_id", "refers_to")]
     return read_archives(spark, folder).select(ids[0], "payload_bytes", "payload_digest", "record_type", ids[1])
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove at each step of each of their 120 orders, by source."""
+    failed = failures(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"), keep=["doc_id", "source"])
+    return filter_orders(failed, read_table(spark, data_dir, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn for words that are common in the benchmark."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drawn(weighted(docs, read_table(spark, data_dir, "benchmark"), keep=["doc_id"])).select("doc_id", "n_features", "weight", "score", "rank")
