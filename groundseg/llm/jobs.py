@@ -14,6 +14,7 @@ from groundseg.llm.linear import Recipe, fit, scored
 from groundseg.llm.packing import packed, token_pieces
 from groundseg.llm.private_data import PATTERNS, listed, number_of, private_spans
 from groundseg.llm.quality import QUALITY
+from groundseg.llm.repeats import without_repeats
 from groundseg.llm.resampling import drawn, weighted
 from groundseg.llm.token_counts import token_counts
 from groundseg.llm.toxicity import TOXICITY
@@ -114,6 +115,13 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_orders(failed, read_table(spark, data_dir, "labels"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur again, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    size = F.size("removed").cast("long")
+    return without_repeats(docs, 400, keep=["doc_id"]).select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), size.alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the documents of 20 words or more, drawn for words that are common in the benchmark."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
