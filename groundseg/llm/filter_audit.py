@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundseg.llm.rows import with_columns
+from groundseg.llm.rows import staged, with_columns
 from groundseg.llm.words import WHITE_SPACE, mix, row_slices, run_sums, utf8, word_hashes
 
 #: When a document fails a filter, by its letter: too short, repetitive, shouting, cluttered, a copy.
@@ -86,8 +86,10 @@ def failures(docs: DataFrame, filters: dict[str, str] = FILTERS, keep: list[str]
     added = ["n_words", "n_distinct", "n_capitals", "n_characters", "n_symbols"]
     names = [c for c in (docs.columns if keep is None else keep) if c.lower() not in (*added, "first_id", "mask", "__digest")]
     same = docs.select("doc_id", digest.alias("__digest")).groupBy("__digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("__n"))
+    # Written out, so that Spark can split the rows of a text with very many copies when it joins them.
+    same = staged(same.where("__n > 1").drop("__n"), "copied-texts")
     rows = with_columns(docs.select("text", *(c for c in names if c != "text"), digest.alias("__digest")), ", ".join(f"{c} long" for c in added), _measures, keep=[*names, "__digest"])
-    rows = rows.join(same.where("__n > 1").drop("__n"), "__digest", "left").drop("__digest")
+    rows = rows.join(same, "__digest", "left").drop("__digest")
     bits = [f"if({rule}, {1 << i}, 0)" for i, rule in enumerate(filters.values())]
     return rows.withColumn("mask", F.expr(" | ".join(bits)))
 

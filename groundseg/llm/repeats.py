@@ -178,7 +178,8 @@ def _repeated_spans(docs: DataFrame, w: Windows) -> DataFrame:
     """For each text (``key``, ``size``) with repeated windows, the ``places`` that these cover."""
     blocks = staged(_blocks(docs, w), "blocks")
     cores = blocks.groupBy("core").agg(F.count("*").alias("n_core"), F.min("context").alias("a"), F.max("context").alias("b"))
-    cores = cores.where("n_core > 1").select("core", "n_core", (F.col("a") != F.col("b")).alias("several"))
+    # Written out, so that the join has shuffled rows alone on either side and Spark can split a core that is very common.
+    cores = staged(cores.where("n_core > 1").select("core", "n_core", (F.col("a") != F.col("b")).alias("several")), "cores")
     blocks = staged(blocks.join(cores, "core"), "repeated-blocks")
 
     # One text with each context is enough to read its bytes from.
