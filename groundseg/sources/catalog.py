@@ -26,8 +26,20 @@ def day_column(time_col: str) -> str:
     return f"{time_col}_day"
 
 
+def warehouse(spark: SparkSession) -> str:
+    """The shared folder of all table folders."""
+    return f"{work_root(spark)}/warehouse"
+
+
 def _location(spark: SparkSession, *parts: str) -> str:
-    return "/".join([work_root(spark), "warehouse", *parts])
+    return "/".join([warehouse(spark), *parts])
+
+
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what a folder holds; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
