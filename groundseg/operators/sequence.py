@@ -177,3 +177,26 @@ def neighbours(
     drop += [f"_wprev_{c}" for c in prev] + [f"_wnext_{c}" for c in nxt]
     return d.drop(*drop)
 
+
+
+def nearest_values(df: DataFrame, key, order: Sequence[str], value: str, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``before`` and ``after``: the last non-null ``value`` up to each row and the first one from it on.
+
+    ``value`` is a struct that begins with ``order[0]``, the timestamp that the
+    buckets are cut from.  Rows without a key or a time are left out.
+    """
+    keys = _keys(key)
+    d = _ensure_bucket(df, keys, order[0], bucket_seconds)
+    w, sw = _window(keys, order), Window.partitionBy(*keys).orderBy(BUCKET)
+    d = d.withColumn("_in_before", F.last(value, True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    d = d.withColumn("_in_after", F.first(value, True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    summary = d.groupBy(*keys, BUCKET).agg(F.max(value).alias("_last"), F.min(value).alias("_first"))
+    summary = summary.select(
+        *keys,
+        BUCKET,
+        F.last("_last", True).over(sw.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried_before"),
+        F.first("_first", True).over(sw.rowsBetween(1, Window.unboundedFollowing)).alias("_carried_after"),
+    )
+    d = _join_carry(d, summary, keys)
+    both = {side: F.coalesce(f"_in_{side}", f"_carried_{side}") for side in ("before", "after")}
+    return d.withColumns(both).drop(BUCKET, *(f"_{x}_{side}" for side in both for x in ("in", "carried")))

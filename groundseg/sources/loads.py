@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,17 +71,15 @@ def _columns(spark: SparkSession, table: str) -> StructType:
     return StructType([f for f in spark.table(table).schema.fields if f.name not in hidden])
 
 
-def scan(spark: SparkSession, table: str, first_day: str | None = None, last_day: str | None = None, loads: Snapshot | None = None) -> DataFrame:
-    """The table's rows as of now, or of an earlier ``snapshot``; days outside the range are neither listed nor read.
+def scan(spark: SparkSession, table: str, days: Collection[date] | None = None, loads: Snapshot | None = None) -> DataFrame:
+    """The table's rows as of now, or of an earlier ``snapshot``; with ``days`` only these are listed and read.
 
     A scan keeps its rows even if the table is written or compacted before it runs.
     """
     day = F.col(catalog.day_column(catalog.partition_source(spark, table)))
     rows = spark.table(table).where(_counts(snapshot(spark, table) if loads is None else loads))
-    if first_day is not None:
-        rows = rows.where(day >= F.lit(first_day).cast("date"))
-    if last_day is not None:
-        rows = rows.where(day <= F.lit(last_day).cast("date"))
+    if days is not None:
+        rows = rows.where(day.isin(list(days)))
     return rows.select(_columns(spark, table).names)
 
 

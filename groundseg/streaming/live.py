@@ -18,8 +18,9 @@ from groundseg.functions.timefmt import utc_day, utc_hour, utc_minute
 from groundseg.operators.ingest import to_bronze
 from groundseg.operators.wire import envelope, wire_json
 from groundseg.schemas import BRONZE_COLUMNS
+from groundseg.sources.catalog import folder_names
 from groundseg.sources.message_log import next_offset
-from groundseg.streaming.ingest import DAY_COLUMN, _listdir, check_checkpoint
+from groundseg.streaming.ingest import DAY_COLUMN, check_checkpoint
 
 SNAPSHOT_PREFIX = "snapshot="
 
@@ -34,8 +35,8 @@ def _snapshot_writer(folder: str):
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete snapshot written by a snapshot-table stream."""
     done = sorted(
-        n for n in _listdir(spark, folder)
-        if n.startswith(SNAPSHOT_PREFIX) and "_SUCCESS" in _listdir(spark, f"{folder}/{n}")
+        n for n in folder_names(spark, folder)
+        if n.startswith(SNAPSHOT_PREFIX) and "_SUCCESS" in folder_names(spark, f"{folder}/{n}")
     )
     if not done:
         raise FileNotFoundError(f"no complete snapshot in {folder}")
@@ -135,7 +136,7 @@ def start_dedup_ingest(
             memory = F.expr(f"INTERVAL {int(remember_s)} SECONDS")
             cutoff = F.lit(earliest).cast("timestamp") - memory
             new = first
-            if _listdir(spark, seen_dir):
+            if folder_names(spark, seen_dir):
                 recent = (
                     spark.read.parquet(seen_dir)
                     .where(F.col("hour") >= utc_hour(cutoff))

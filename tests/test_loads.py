@@ -46,7 +46,7 @@ def test_repeated_loads_and_compaction(spark, table):
     loads.forget_replaced(spark, table)
     assert ids(loads.scan(spark, table)) == [*want, 20, 21]
     assert spark.sql(f"SHOW PARTITIONS {table}").count() == 4
-    assert ids(loads.scan(spark, table, "2026-03-02", "2026-03-02")) == sorted(i for i in [*want, 20, 21] if i % 3 == 1 and i % 7)
+    assert ids(loads.scan(spark, table, [dt.date(2026, 3, 2)])) == sorted(i for i in [*want, 20, 21] if i % 3 == 1 and i % 7)
 
 
 def test_load_that_stopped_is_not_seen(spark, table, monkeypatch):
