@@ -9,6 +9,8 @@ alike.  Bad records never fail the job: they become nulls and are either kept
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,8 +22,11 @@ from groundseg.schemas import BRONZE_COLUMNS, MEASUREMENT_STRUCTS, ROUTING_COLUM
 _WIRE_FIELDS = [f.name for f in WIRE.fields]
 _PACKET_FIELDS = ["apid", "sequence_count", "packet_type", "cds_day", "cds_ms"]
 
-# A finite number literal, as opposed to the Infinity token.
-_NUMBER_LITERAL = r"\s*:\s*(-?[0-9][0-9.eE+-]*)"
+# Number literals that may be too large for a double; smaller ones among them do no harm.
+_LARGE_LITERAL = r"-?[0-9][0-9.]*[eE][+]?[0-9]{3,}|-?[0-9][0-9.]{200,}([eE][+-]?[0-9]+)?"
+
+# How the reader writes JSON values other than text into text fields.
+_NOT_TEXT = r'(?s)^(true|false|[\[{"].*|-?[0-9.]+([eE][-+]?[0-9]+)?)$'
 
 # Just enough of the record to tell a JSON object from anything else.
 _PROBE = StructType(
@@ -74,41 +79,65 @@ def _is_json_object(text: Column, msg: Column) -> Column:
     )
 
 
-def _without_overflow(msg: Column, text: Column) -> Column:
-    """Null the measurement fields whose number overflowed a double.
+def _all_variant(fields: list[str]) -> str:
+    return ", ".join(f"{n} variant" for n in fields)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with a costly ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
 
-    The JSON reader turns both the Infinity token and a literal too large for a
-    double into infinity.  Only for rows holding an infinite measurement, the
-    field's literal is looked up in the text: a digit literal means overflow.
-    Measurement names are unique within a record, so the lookup is unambiguous.
+def _measurements(msg: Column, text: Column) -> Column:
+    """The measurement structs, with only the infinities and NaNs that the message states as numbers.
+
+    The reader makes numbers of quoted "NaN" and "Infinity" and infinities of
+    literals too large for a double.  Rows with such a value are parsed again,
+    with large literals blanked and fields that keep their JSON type.
     """
-    fields = {}
+    odd = F.lit(False)
     for s, names in MEASUREMENT_STRUCTS.items():
-        inf = {n: F.coalesce(F.abs(msg[s][n]) == F.lit(float("inf")), F.lit(False)) for n in names}
-        any_inf = F.lit(False)
         for n in names:
-            any_inf = any_inf | inf[n]
-        fixed = F.struct(
+            odd = odd | F.coalesce(~(F.abs(msg[s][n]) < float("inf")), F.lit(False))
+    schema = ", ".join(f"{s} struct<{_all_variant(names)}>" for s, names in MEASUREMENT_STRUCTS.items())
+    again = F.from_json(F.regexp_replace(text, _LARGE_LITERAL, "null"), schema, _PERMISSIVE)
+
+    def stated(typed: Column) -> Column:
+        return F.struct(
             *[
-                F.when(inf[n] & (F.regexp_extract(text, f'"{n}"' + _NUMBER_LITERAL, 1) != ""), F.lit(None).cast("double"))
-                .otherwise(msg[s][n])
-                .alias(n)
-                for n in names
+                F.when(
+                    msg[s].isNotNull(),
+                    F.struct(*[F.when((F.abs(msg[s][n]) < float("inf")) | (F.schema_of_variant(typed[s][n]) == "DOUBLE"), msg[s][n]).alias(n) for n in names]),
+                ).alias(s)
+                for s, names in MEASUREMENT_STRUCTS.items()
             ]
         )
-        fields[s] = F.when(msg[s].isNotNull() & any_inf, fixed).otherwise(msg[s])
-    packets = F.transform(
-        msg["payload_packets"],
-        lambda p: F.struct(*[p[n].alias(n) for n in _PACKET_FIELDS], p["raw_b64"].alias("raw_b64")),
-    )
-    for n in ("satellite_id", "satellite_name", "timestamp_utc", "state"):
-        fields[n] = _text_field(n, msg[n], text, numbers=n == "satellite_id")
-    return F.struct(
-        *[
-            (fields[n] if n in fields else packets if n == "payload_packets" else msg[n]).alias(n)
-            for n in _WIRE_FIELDS
-        ]
-    )
+
+    plain = F.struct(*[msg[s].alias(s) for s in MEASUREMENT_STRUCTS])
+    return F.when(odd, _once(again, stated)).otherwise(plain)
+
+
+def _packets(msg: Column, text: Column) -> Column:
+    """The packet array, with text fields null where the message has another type.
+
+    The reader turns numbers and other types into text; packets whose text looks
+    like one are parsed again, with fields that keep their JSON type.
+    """
+    packets, fields = msg["payload_packets"], ["packet_type", "raw_b64"]
+    whole = lambda p, text_of: F.struct(*[(text_of(n) if n in fields else p[n]).alias(n) for n in [*_PACKET_FIELDS, "raw_b64"]])
+    again = F.from_json(text, f"payload_packets array<struct<{_all_variant(fields)}>>", _PERMISSIVE)["payload_packets"]
+
+    def checked(typed: Column) -> Column:
+        return F.transform(packets, lambda p, i: whole(p, lambda n: F.when(F.schema_of_variant(F.get(typed, i)[n]) == "STRING", p[n])))
+
+    odd = F.exists(packets, lambda p: F.coalesce(p["packet_type"].rlike(_NOT_TEXT) | p["raw_b64"].rlike(_NOT_TEXT), p["packet_type"].rlike(_NOT_TEXT), p["raw_b64"].rlike(_NOT_TEXT), F.lit(False)))
+    return F.when(odd, _once(again, checked)).otherwise(F.transform(packets, lambda p: whole(p, lambda n: p[n])))
+
+
+def _wire_fields(msg: Column, text: Column) -> Column:
+    """The eight wire fields of a parsed message, each null where its JSON value has the wrong type."""
+    texts = [_text_field(n, msg[n], text, numbers=n == "satellite_id").alias(n) for n in ("satellite_id", "satellite_name", "timestamp_utc", "state")]
+    return _once(_measurements(msg, text), lambda m: F.struct(*texts, *[m[s].alias(s) for s in MEASUREMENT_STRUCTS], _packets(msg, text).alias("payload_packets")))
 
 
 def parse_envelope(raw: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -136,7 +165,7 @@ def parse_envelope(raw: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> D
         *[F.col(c) for c in carry],
     )
     msg = F.col("_msg")
-    cleaned = F.when(_is_json_object(_value_text(), msg), _without_overflow(msg, _value_text()))
+    cleaned = F.when(_is_json_object(_value_text(), msg), _wire_fields(msg, _value_text()))
     row = F.struct(
         F.coalesce(cleaned, F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in WIRE.fields])).alias("m"),
         *[F.col(c) for c in ROUTING_COLUMNS],

@@ -153,3 +153,18 @@ def test_fields_of_another_type_are_null(spark):
     got = {r["offset"]: (r["satellite_id"], r["state"]) for r in ingest.parse_envelope(raw).collect()}
     assert got == {0: (None, None), 1: (None, None), 2: (None, None), 3: ("42", None), 4: ("true", "true"), 5: ("5", "5"), 6: ("[x", "[x")}
     assert {r["offset"] for r in ingest.quarantine(raw).collect()} == {0, 1, 2}
+
+
+def test_numbers_and_packets_keep_their_json_type(spark):
+    """Quoted numbers, overflow and wrongly typed packet fields are null, whatever else the message holds."""
+    power = ['"NaN"', "NaN", '"Infinity"', "Infinity", "-Infinity", "1e999", "1" * 400, '"5"', "5", "1e100"]
+    want = [None, "nan", None, math.inf, -math.inf, None, None, None, 5.0, 1e100]
+    values = [f'{{"other": {{"battery_v": 5, "x": 1e999}}, "power": {{"battery_v": {v}, "solar_w": 1.5}}}}' for v in power]
+    packets = '{"payload_packets": [{"apid": 1, "packet_type": 5, "raw_b64": 1234}, null, {"packet_type": "5", "raw_b64": "1234"}, {"packet_type": [1], "raw_b64": true}, {"packet_type": "TM", "raw_b64": {"a": 1}}]}'
+    rows = [(v.encode(), i) for i, v in enumerate([*values, packets])]
+    raw = spark.createDataFrame(rows, "value binary, offset long").selectExpr("value", "'t' as topic", "0 as partition", "offset", "timestamp'2026-04-01' as timestamp", "value as key")
+    got = {r["offset"]: r for r in ingest.parse_envelope(raw).collect()}
+    found = [got[i].power.battery_v for i in range(len(power))]
+    assert ["nan" if v is not None and math.isnan(v) else v for v in found] == want
+    assert all(got[i].power.solar_w == 1.5 for i in range(len(power)))
+    assert [(p.apid, p.packet_type, p.raw_b64) for p in got[len(power)].payload_packets] == [(1, None, None), (None, None, None), (None, "5", "1234"), (None, None, None), (None, "TM", None)]
