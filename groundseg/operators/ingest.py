@@ -238,6 +238,12 @@ def _probe_rows(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return d.select(F.inline(F.array(row))).withColumn("timestamp_utc", parse_iso_utc("_ts_text"))
 
 
+def json_objects(raw: DataFrame) -> DataFrame:
+    """The messages whose value is a complete JSON object."""
+    probe = F.from_json(_value_text(), _PROBE, _PERMISSIVE)
+    return raw.filter(_once(probe, lambda p: p.isNotNull() & p["_corrupt_record"].isNull()))
+
+
 def event_keys(raw: DataFrame) -> DataFrame:
     """Satellite id and typed event time of every message, with its routing columns.
 

@@ -128,9 +128,12 @@ def decode_frames(frames: DataFrame, frame_col: str = "frame") -> DataFrame:
 
 def quarantine_frames(frames: DataFrame, frame_col: str = "frame") -> DataFrame:
     """Frames that cannot be decoded, with the first failing check as the reason."""
-    return frames.select(
-        "frame_id", "satellite_id", "ground_station", reject_reason(frame_col).alias("reason")
-    ).filter(F.col("reason").isNotNull())
+    return rejected_frames(frames, frame_col).select("frame_id", "satellite_id", "ground_station", "reason")
+
+
+def rejected_frames(frames: DataFrame, frame_col: str = "frame") -> DataFrame:
+    """The same with all columns of the frames."""
+    return frames.withColumn("reason", reject_reason(frame_col)).filter(F.col("reason").isNotNull())
 
 
 # --- user data ---------------------------------------------------------------
