@@ -14,8 +14,10 @@ more than the least prefix, two similar sets share k tokens of their prefixes.
    which never reject a true pair: first few bits, then twice as many as a set
    has tokens.  What is left is verified on all tokens.
 
-Of a large family of copies not all pairs are compared in full: first every set
-with its smallest candidate, then only pairs that are not yet connected.
+Of a large family of copies not all pairs are verified.  Each set is first paired
+with the most alike of its neighbours in the index, then again and again with the
+most alike set that it is not connected to, while that finds links.  Only then are
+all pairs that are still apart verified; index entries without any are left out.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ from groundseg.llm.words import WHITE_SPACE, gathered, mix, ngrams, row_slices,
 PARITY_BITS = 512
 #: Rows of one index entry that are compared in one piece; larger entries are split into pairs of pieces.
 PIECE = 4096
+#: Places on either side of a set in an index entry that the first turn compares it with.
+NEIGHBOURS = 16
+#: Candidate pairs that a task hands on at a time.
+PAIRS = 500_000
 #: Set keys (8 bytes each) that are sent to every executor at most; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 
@@ -192,17 +198,20 @@ def _combinations(sets: DataFrame, like: Similarity) -> DataFrame:
     return sets.select("key", "tokens").mapInArrow(step, "key long, entry long")
 
 
-def _compared(columns: dict[str, np.ndarray], like: Similarity, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Key pairs (larger, smaller) of rows in one cell that may be similar; with ``nearest``, each row's smallest only.
+def _compared(columns: dict[str, np.ndarray], like: Similarity, reach: int | None, every: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row pairs in one cell that may be similar and are not yet connected, with their unlike parity bits.
 
-    Rows are sorted by entry, cell and size.
+    Rows are sorted by entry, cell and size; ``reach`` bounds how many places
+    apart two rows may stand.  Gives each row's most alike partner, or with
+    ``every`` all pairs, some at a time.
     """
-    entry, cell, piece, n, key, group, parity = (columns[c] for c in ("entry", "cell", "piece", "n", "key", "component", "parity"))
-    at, step, found = np.arange(len(key)), 0, []
-    smallest = key.copy()
-    while True:
+    entry, cell, piece, n, group, parity = (columns[c] for c in ("entry", "cell", "piece", "n", "component", "parity"))
+    at, step, found, waiting = np.arange(len(n)), 0, [], 0
+    # The bits and the partner's row in one number, so that the least one is the most alike.
+    best = np.full(len(n), 1 << 62)
+    while reach is None or step < reach:
         step += 1
-        at = at[at + step < len(key)]
+        at = at[at + step < len(n)]
         other = at + step
         same = (entry[at] == entry[other]) & (cell[at] == cell[other]) & (n[at] * 100 >= n[other] * like.percent)
         at, other = at[same], other[same]  # sizes ascend, so a row that is too small now stays so
@@ -210,31 +219,45 @@ def _compared(columns: dict[str, np.ndarray], like: Similarity, nearest: bool) -
             break
         use = (group[at] != group[other]) & ((piece[at] != piece[other]) | (cell[at] == piece[at] * (1 << 20) + piece[at]))
         a, b = at[use], other[use]
-        unlike = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1)
+        unlike = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1).astype(np.int64)
         near = unlike * (100 + like.percent) <= (n[a] + n[b]) * (100 - like.percent)
-        a, b = a[near], b[near]
-        if nearest:
-            np.minimum.at(smallest, a, key[b])
-            np.minimum.at(smallest, b, key[a])
+        a, b, unlike = a[near], b[near], unlike[near]
+        if every:
+            found.append((a, b, unlike))
+            waiting += len(a)
+            if waiting > PAIRS:
+                yield tuple(np.concatenate(c) for c in zip(*found, strict=True))
+                found, waiting = [], 0
         else:
-            found.append((np.maximum(key[a], key[b]), np.minimum(key[a], key[b])))
-    if nearest:
-        has = smallest < key
-        return key[has], smallest[has]
-    return (np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])) if found else (key[:0], key[:0])
-
-
-def _candidates(index: DataFrame, sets: DataFrame, like: Similarity, labels: DataFrame | None) -> DataFrame:
-    """Pairs ``a`` > ``b`` of set keys to verify: each set's smallest, or with ``labels`` all that these leave apart."""
-    nearest = labels is None
-    traits = sets.select("key", "n", "parity")
-    if nearest:
-        traits = traits.withColumn("component", F.col("key"))
-    else:
-        traits = traits.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+            np.minimum.at(best, a, (unlike << 40) + b)
+            np.minimum.at(best, b, (unlike << 40) + a)
+    if found:
+        yield tuple(np.concatenate(c) for c in zip(*found, strict=True))
+    if not every:
+        has = np.flatnonzero(best < 1 << 62)
+        yield has, best[has] & ((1 << 40) - 1), best[has] >> 40
+
+
+def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``rows`` with the ``component`` of their set; a set without links is one by itself."""
+    if labels is None:
+        return rows.withColumn("component", F.col("key"))
+    return rows.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+
+
+def _open_entries(index: DataFrame, labels: DataFrame) -> DataFrame:
+    """The index without entries whose sets are all connected."""
+    ends = _labelled(index, labels).groupBy("entry").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    return staged(index.join(staged(ends.where("a <> b").select("entry"), "open-entries"), "entry"), "set-index")
+
+
+def _candidates(index: DataFrame, sets: DataFrame, like: Similarity, labels: DataFrame | None = None, reach: int | None = None, every: bool = False) -> DataFrame:
+    """Pairs ``a`` > ``b`` of set keys to verify that ``labels`` leave apart: the most alike one of each set, or ``every`` one."""
+    traits = _labelled(sets.select("key", "n", "parity"), labels)
     pieces = F.ceil(F.col("size") / PIECE)
     rows = index.join(traits, "key").withColumn("piece", F.when(pieces > 1, F.pmod(F.xxhash64("key"), pieces)).otherwise(F.lit(0)))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+    # Neighbours are looked for within a piece only.
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)) if reach is None else F.col("piece"))
     rows = rows.withColumn("cell", F.least("piece", "other") * (1 << 20) + F.greatest("piece", "other"))
     rows = rows.select("entry", "cell", "piece", "n", "key", "component", "parity").repartition("entry", "cell").sortWithinPartitions("entry", "cell", "n", "key")
     names = ["entry", "cell", "piece", "n", "key", "component"]
@@ -251,11 +274,19 @@ def _candidates(index: DataFrame, sets: DataFrame, like: Similarity, labels: Dat
             rest = table.slice(end).combine_chunks()
             table = table.slice(0, end)
             columns = {c: table[c].to_numpy() for c in names} | {"parity": np.frombuffer(utf8(table["parity"])[0], np.uint64).reshape(-1, PARITY_BITS // 64)}
-            a, b = _compared(columns, like, nearest)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            for a, b, unlike in _compared(columns, like, reach, every):
+                x, y = columns["key"][a], columns["key"][b]
+                if every:
+                    # Two sets share several entries of a batch.
+                    x, y = np.maximum(x, y), np.minimum(x, y)
+                    once = np.unique(mix(x.view(np.uint64)) + y.view(np.uint64), return_index=True)[1]
+                    x, y, unlike = x[once], y[once], unlike[once]
+                yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y), pa.array(unlike)], ["a", "b", "unlike"])
 
-    pairs = rows.mapInArrow(step, "a long, b long")
-    return pairs.groupBy("a").agg(F.min("b").alias("b")) if nearest else pairs.distinct()
+    pairs = rows.mapInArrow(step, "a long, b long, unlike long")
+    if not every:
+        pairs = pairs.groupBy("a").agg(F.min(F.struct("unlike", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -335,10 +366,18 @@ def similar_groups(docs: DataFrame, like: Similarity, doc_id: str = "doc_id") ->
     index = _combinations(whole, like)
     common = index.groupBy("entry").agg(F.count("*").alias("size")).where("size > 1")
     index = staged(index.join(common, "entry"), "set-index")
-    links = staged(_verified(_candidates(index, whole, like, None), whole, like), "set-links")
+    links = staged(_verified(_candidates(index, whole, like, reach=NEIGHBOURS), whole, like), "set-links")
     labels = components(links)
-    more = staged(_verified(_candidates(index, whole, like, labels), whole, like), "set-links")
-    labels = components(links.union(more)) if more.head(1) else labels
+    for every in (False, True):
+        while True:
+            index = _open_entries(index, labels)
+            more = staged(_verified(_candidates(index, whole, like, labels, every=every), whole, like), "set-links")
+            if not more.head(1):
+                break
+            links = links.union(more)
+            labels = components(links)
+            if every:
+                break
     first = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("first"))
     group = first.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = group.groupBy("component").agg(F.min("first").alias("smallest"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from groundseg.llm import jaccard
 from groundseg.llm.jaccard import Similarity, _folded, _wide_parity, one_of_each_group, similar_groups
 
 
@@ -50,8 +51,10 @@ def made_up_texts(seed):
     return rows
 
 
-@pytest.mark.parametrize("like", [Similarity(3, 90), Similarity(5, 80)])
-def test_groups_equal_all_pairs(spark, like):
+@pytest.mark.parametrize(("like", "piece", "neighbours"), [(Similarity(3, 90), 4096, 16), (Similarity(5, 80), 4096, 16), (Similarity(5, 80), 3, 1)])
+def test_groups_equal_all_pairs(spark, monkeypatch, like, piece, neighbours):
+    monkeypatch.setattr(jaccard, "PIECE", piece)
+    monkeypatch.setattr(jaccard, "NEIGHBOURS", neighbours)
     rows = made_up_texts(like.width)
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("clash")).withColumn("n", F.lit(1)).repartition(5)
     got = similar_groups(docs, like).select("doc_id", "n_shingles", "component_id").collect()

@@ -37,17 +37,27 @@ def corpus(rng, length, letters):
     return docs
 
 
-@pytest.mark.parametrize(("length", "letters", "hot", "slice_bytes"), [(40, "abcdé", 1000, 1 << 20), (40, "abcdé", 3, 1 << 20), (7, "ab", 1000, 1 << 20), (400, "abcdefgh ", 1000, 700), (400, "ab", 2, 1 << 20)])
-def test_equals_plain_search(spark, monkeypatch, length, letters, hot, slice_bytes):
+@pytest.mark.parametrize(("length", "letters", "hot"), [(40, "abcdé", 1000), (40, "abcdé", 3), (7, "ab", 1000), (400, "ab", 2)])
+def test_equals_plain_search(spark, monkeypatch, length, letters, hot):
     monkeypatch.setattr(repeats, "HOT_CORE", hot)
     monkeypatch.setattr(repeats, "TASK_CONTEXTS", 100)
-    monkeypatch.setattr(repeats, "SLICE_BYTES", slice_bytes)
     docs = corpus(random.Random(length), length, letters)
     frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' as kept", "1 as n_bytes").repartition(3)
     got = [(r.doc_id, r.n_bytes, len(r.removed), bytes(r.kept)) for r in repeats.without_repeats(frame, length).collect()]
     assert sorted(got, key=str) == expected(docs, length)
 
 
+def test_long_texts_have_the_same_blocks_in_slices(monkeypatch):
+    rng = np.random.default_rng(8)
+    data, bounds = rng.integers(97, 100, 9000).astype(np.uint8), np.array([0, 30, 5000, 5000, 5399, 9000])
+    data[6000:7000] = 97
+    whole = repeats._block_places(data, bounds, repeats.Windows(400))
+    for size in (1, 333, 4096):
+        monkeypatch.setattr(repeats, "SLICE_BYTES", size)
+        assert (repeats._block_places(data, bounds, repeats.Windows(400)) == whole).all()
+    assert len(whole) > 40
+
+
 def test_columns_give_the_windows_of_lined_up_contexts():
     rng = np.random.default_rng(3)
     symbols, core = rng.integers(0, 2, (8, 60)).astype(np.uint16), rng.integers(0, 2, 60)
