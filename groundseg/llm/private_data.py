@@ -33,28 +33,41 @@ _PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: A term is a whole word of letters, however short; a text's start and end are borders too.
 TERM = r"(?<![\p{L}\p{N}])\p{L}++(?![\p{L}\p{N}])"
 
+#: Characters of a text that are looked through to find a place in it.
+BLOCK = 1024
+
 _SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
 
 
-def _running_sums(lengths: Column) -> Column:
-    """The sum before each element; in blocks, so long arrays stay cheap."""
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, also where lambdas inside refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """What ``add`` makes of all values before each one, from 0 on; in blocks, so long arrays stay cheap."""
     block = 512
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / block).cast("int")), lambda i: F.slice(lengths, i * block + 1, block))
 
-    def sums(values: Column) -> Column:
+    def run(part: Column) -> Column:
         start = F.struct(F.lit(0).cast("bigint").alias("total"), F.array().cast("array<bigint>").alias("before"))
-        return F.aggregate(values, start, lambda a, x: F.struct((a["total"] + x).alias("total"), F.concat(a["before"], F.array(a["total"])).alias("before")))
+        return F.aggregate(part, start, lambda a, x: F.struct(add(a["total"], x).alias("total"), F.concat(a["before"], F.array(a["total"])).alias("before")))
+
+    def in_blocks(v: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor((F.size(v) - 1) / block).cast("int"))
+        return F.transform(starts, lambda i: run(F.slice(v, i * block + 1, block)))
 
-    inner = F.transform(blocks, sums)
-    outer = sums(F.transform(inner, lambda b: b["total"]))["before"]
-    return F.flatten(F.zip_with(inner, outer, lambda b, o: F.transform(b["before"], lambda x: x + o)))
+    def joined(inner: Column) -> Column:
+        outer = run(F.transform(inner, lambda b: b["total"]))["before"]
+        return F.flatten(F.zip_with(inner, outer, lambda b, o: F.transform(b["before"], lambda x: add(x, o))))
+
+    return _with(_with(values, in_blocks), joined)
 
 
 def _spans(text: Column, found: Column, pattern: str, kind: str, rank: int) -> Column:
     """Where the matches ``found`` of a pattern stand: the text between them has the rest of the lengths."""
     between = F.transform(F.split(text, pattern, -1), lambda p: F.char_length(p).cast("bigint"))
     steps = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, m: gap + F.char_length(m))
-    ends = F.zip_with(_running_sums(steps), steps, lambda before, step: before + step)
+    ends = _with(steps, lambda v: F.zip_with(_running(v, lambda a, x: a + x), v, lambda before, step: before + step))
     spans = F.zip_with(ends, found, lambda end, m: F.struct((end - F.char_length(m)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), m.alias("value")))
     return F.when(F.size(found) > 0, spans).otherwise(F.array()).cast(_SPAN)
 
@@ -186,16 +199,28 @@ def private_spans(docs: DataFrame, doc_id: str = "doc_id", least_contexts: int =
     return docs.withColumn("spans", spans).drop("__doc", "__secret", "__term")
 
 
+def _part(blocks: Column, start: Column, length: Column) -> Column:
+    """Characters of a text that is given in blocks; only the blocks they stand in are read."""
+    skipped = start % BLOCK
+    held = F.slice(blocks, (F.floor(start / BLOCK) + 1).cast("int"), F.ceil((skipped + length) / BLOCK).cast("int"))
+    return F.substring(F.array_join(held, ""), (skipped + 1).cast("int"), length.cast("int"))
+
+
 def _replaced(spans: str, mask: Callable[[Column], Column]) -> Column:
-    """The text with ``mask`` of each span in its place; of spans that overlap, the first one's."""
-    text, start = F.col("text"), F.struct(F.lit(0).cast("bigint").alias("done"), F.array().cast("array<string>").alias("parts"))
+    """The text with ``mask`` of each span in its place; of spans that overlap, the first one's.  There must be spans."""
+    ends = F.transform(spans, lambda s: s["end"])
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), 0)
+
+    def put(v: Column) -> Column:
+        def piece(s: Column, done: Column) -> Column:
+            gap = _part(v["blocks"], done, F.greatest(s["start"] - done, F.lit(0)))
+            return F.concat(gap, F.when(s["start"] < done, "").otherwise(mask(s)))
 
-    def add(a: Column, s: Column) -> Column:
-        gap = F.substring(text, (a["done"] + 1).cast("int"), F.greatest(s["start"] - a["done"], F.lit(0)).cast("int"))
-        put = F.when(s["start"] < a["done"], "").otherwise(mask(s))
-        return F.struct(F.greatest(a["done"], s["end"]).alias("done"), F.concat(a["parts"], F.array(gap, put)).alias("parts"))
+        last = F.array_max(v["ends"])
+        rest = _part(v["blocks"], last, F.size(v["blocks"]) * BLOCK - last)
+        return F.concat(F.array_join(F.zip_with(v["spans"], _running(v["ends"], F.greatest), piece), ""), rest)
 
-    return F.aggregate(spans, start, add, lambda a: F.concat(F.array_join(a["parts"], ""), F.substring(text, (a["done"] + 1).cast("int"), F.length(text))))
+    return _with(F.struct(F.col(spans).alias("spans"), ends.alias("ends"), blocks.alias("blocks")), put)
 
 
 def sanitised() -> Column:

@@ -93,3 +93,10 @@ def test_short_names_and_names_at_the_ends_of_a_text_are_terms(spark):
 
 def test_empty_table(spark):
     assert private_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_texts_with_very_many_values(spark):
+    """Made-up addresses; masking them must not take time with the square of their number."""
+    text = "".join(f"é {i} a{i}@mail.example, " for i in range(30_000))
+    row = base_spans(spark.createDataFrame([(text,)], "text string")).withColumn("spans", F.col("base")).select(sanitised().alias("text")).head()
+    assert row["text"] == "".join(f"é {i} [EMAIL], " for i in range(30_000))
