@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from groundseg.llm.rows import staged, with_columns
 
-#: A url gives at most this many host labels (from the last) and path segments (from the first) as tokens.
-#: With a verdict that is 8 tokens, so frequent combinations number at most 2**8 / support.
-HOST_TOKENS, PATH_TOKENS = 4, 3
+#: Tokens of a mined rule at most.  Frequent combinations of them and a verdict number at most 2**11 / support.
+RULE_TOKENS = 10
 
 
 @dataclass(frozen=True)
@@ -36,25 +35,50 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(url, parts, 1), upper, upper.lower()), F.regexp_extract(url, parts, 2)
 
 
-def _tokens() -> Column:
-    """Host labels and path segments with their places; numbers count as one."""
-    host = F.slice(F.reverse(F.split("host", r"\.")), 1, HOST_TOKENS)
-    path = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, PATH_TOKENS)
-    return F.concat(_placed("host", host), _placed("path", path))
+def _tokens(url: Column) -> Column:
+    """All host labels and path segments with their places, and all parts of the query string; numbers count as one."""
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+    parts = {"host": F.reverse(F.split("host", r"\.")), "path": F.split("path", "/"), "query": F.array_sort(F.split(query, "&"))}
+    path = F.filter(parts["path"], lambda s: s != "")
+    asked = F.transform(F.filter(parts["query"], lambda s: s != ""), lambda s: F.concat(F.lit("query:"), _numberless(s)))
+    return F.coalesce(F.array_distinct(F.concat(_placed("host", parts["host"]), _placed("path", path), asked)), F.array().cast("array<string>"))
+
+
+def _numberless(text: Column) -> Column:
+    return F.regexp_replace(text, "[0-9]+", "0")
 
 
 def _placed(name: str, part: Column) -> Column:
-    return F.transform(part, lambda s, i: F.concat(F.lit(name), i.cast("string"), F.lit(":"), F.regexp_replace(s, "[0-9]+", "0")))
+    return F.transform(part, lambda s, i: F.concat(F.lit(name), i.cast("string"), F.lit(":"), _numberless(s)))
+
+
+def _telling(labelled: DataFrame, support: float) -> dict[str, float]:
+    """Frequent tokens, and by how many urls their verdicts differ from what is usual.
+
+    There are at most the mean number of tokens of a url / ``support`` of them.
+    """
+    blocked = F.count_if(F.col("verdict") == "block")
+    n, n_blocked = labelled.agg(F.count("*"), blocked).head()
+    tokens = labelled.select(F.explode("tokens").alias("token"), "verdict").groupBy("token").agg(F.count("*").alias("n"), blocked.alias("blocked"))
+    return {r["token"]: abs(r["blocked"] - r["n"] * n_blocked / n) for r in tokens.where(F.col("n") >= support * n).collect()}
 
 
 def mined_rules(labelled: DataFrame, support: float, confidence: float) -> list[tuple[list[str], str, float]]:
     """Token combinations that mostly have one verdict, from ``tokens`` and ``verdict``: (tokens, verdict, confidence).
 
-    A combination goes if a part of it already says the same as surely.
+    A combination goes if a part of it already says the same as surely.  Of a
+    url with more than ``RULE_TOKENS`` frequent tokens, the most telling are combined.
     """
     if not labelled.head(1):
         return []
-    items = labelled.select(F.array_append("tokens", F.concat(F.lit("="), "verdict")).alias("items"))
+    telling = labelled.sparkSession.sparkContext.broadcast(_telling(labelled, support))
+
+    def most_telling(tokens: pa.Array) -> list:
+        gain = telling.value
+        return [pa.array([sorted((t for t in own if t in gain), key=lambda t: (-gain[t], t))[:RULE_TOKENS] for own in tokens.to_pylist()], pa.list_(pa.string()))]
+
+    items = with_columns(labelled, "items array<string>", most_telling, text="tokens", keep=["verdict"])
+    items = items.select(F.array_append("items", F.concat(F.lit("="), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
     rules = model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit("=")) & ~F.exists("antecedent", lambda t: F.startswith(t, F.lit("="))))
     found: list[tuple[list[str], str, float]] = []
@@ -73,12 +97,12 @@ def judged(pages: DataFrame, rules: list[Rule], url: str = "url", support: float
     """
     names = [c for c in (pages.columns if keep is None else keep) if c.lower() not in ("host", "path", "rule", "verdict", "tokens")]
     host, path = url_parts(F.col(url))
-    pages = pages.select(*names, host.alias("host"), path.alias("path"))
+    pages = pages.select(*names, F.col(url).alias("__url"), host.alias("host"), path.alias("path"))
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.place)):  # the longest is asked first
         rule, verdict = F.when(r.fits(), r.place).otherwise(rule), F.when(r.fits(), r.verdict).otherwise(verdict)
-    pages = pages.withColumns({"rule": rule, "verdict": verdict, "tokens": _tokens()})
-    labelled = staged(pages.where("verdict is not null").select(F.array_distinct("tokens").alias("tokens"), "verdict"), "url-labels")
+    pages = pages.withColumns({"rule": rule, "verdict": verdict, "tokens": _tokens(F.col("__url"))})
+    labelled = staged(pages.where("verdict is not null").select("tokens", "verdict"), "url-labels")
     index: dict[str, list[tuple[frozenset, str, tuple]]] = {}
     for tokens, says, sure in mined_rules(labelled, support, confidence):
         index.setdefault(tokens[-1], []).append((frozenset(tokens), says, (sure, len(tokens), says == "block")))

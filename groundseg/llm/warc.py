@@ -8,6 +8,7 @@ that name its id and their number, and the last tells the whole length.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,7 +36,8 @@ def _cut(data: Column, size: int) -> Column:
 
 
 def _joined(parts: Column) -> Column:
-    return F.aggregate(parts, F.lit(b""), lambda a, x: F.concat(a, x))
+    """Binary parts as one, copied once; text columns hold any bytes."""
+    return F.array_join(F.transform(parts, lambda p: p.cast("string")), "").cast("binary")
 
 
 def _bytes(*parts: Column | str) -> Column:
@@ -115,6 +117,10 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([number(c) if i in (2, 3) else pa.array(c, pa.binary() if i == 8 else pa.string()) for i, c in enumerate(columns)], [x.split()[0] for x in _RECORD.split(", ")])
 
 
+_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]+)")
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*chunked")
+
+
 def unchunked(body: bytes) -> bytes:
     """The payload of a chunked HTTP body; extensions and trailers are dropped."""
     parts, at = [], 0
@@ -128,13 +134,14 @@ def unchunked(body: bytes) -> bytes:
 
 
 def _payloads(blocks: pa.Array) -> list:
+    """Payload, length as stated in the HTTP head, and SHA-1 of the payload for each block."""
     out, lengths = [], []
     for block in blocks.to_pylist():
         head, _, body = (block or b"").partition(b"\r\n\r\n")
-        fields = head.decode("latin-1").lower()
-        stated = fields.partition("content-length: ")[2].split(_END)[0]
-        out.append(None if block is None or stated else unchunked(body) if "transfer-encoding: chunked" in fields else body)
-        lengths.append(int(stated) if stated else None if out[-1] is None else len(out[-1]))
+        stated = _LENGTH.search(head)
+        lengths.append(int(stated[1]) if stated else None)
+        chunked = _CHUNKED.search(head)  # overrides a stated length
+        out.append(None if block is None else unchunked(body) if chunked else body[: lengths[-1]])
     return [pa.array(out, pa.binary()), pa.array(lengths, pa.int64()), pa.array([None if p is None else hashlib.sha1(p).hexdigest() for p in out], pa.string())]
 
 
@@ -142,7 +149,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Pages of the archives in a folder: ``page_id`` text, ``record_type``, ``refers_to`` text, ``payload``, its size and SHA-1.
 
     Revisits have no payload; their size and digest are as written.  A record
-    whose segments are not whole has neither payload nor size.
+    whose segments are not whole has neither payload nor size.  Records of other
+    types, such as requests, are no pages.
     """
     records = spark.read.format("binaryFile").load(folder).select("content").mapInArrow(_records, _RECORD)
     single = records.where("segment is null").select("kind", "id", "refers", "digest", "block")
@@ -154,5 +162,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     block = _joined(F.transform("parts", lambda p: p["block"]))
     whole = (F.col("parts")[F.size("parts") - 1]["segment"] == F.size("parts")) & (F.octet_length("joined") == F.col("total"))
     parts = parts.withColumn("joined", block).select("kind", "id", "refers", "digest", F.when(whole, F.col("joined")).alias("block"))
-    pages = with_columns(single.union(parts), "payload binary, payload_bytes long, found string", _payloads, text="block", keep=["kind", "id", "refers", "digest"])
-    return pages.select(F.col("id").alias("page_id"), F.col("kind").alias("record_type"), F.col("refers").alias("refers_to"), "payload", "payload_bytes", F.coalesce("found", F.regexp_replace("digest", "^sha1:", "")).alias("payload_digest"))
+    pages = with_columns(single.union(parts), "payload binary, stated long, found string", _payloads, text="block", keep=["kind", "id", "refers", "digest"])
+    pages = pages.where("kind is null or kind in ('response', 'revisit')")
+    revisit = F.coalesce(F.col("kind") == "revisit", F.lit(False))
+    return pages.select(
+        F.col("id").alias("page_id"),
+        F.col("kind").alias("record_type"),
+        F.col("refers").alias("refers_to"),
+        F.when(~revisit, F.col("payload")).alias("payload"),
+        F.when(revisit, F.col("stated")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.coalesce(F.when(~revisit, F.col("found")), F.regexp_replace("digest", "^sha1:", "")).alias("payload_digest"),
+    )

@@ -51,3 +51,31 @@ def test_verdicts(spark):
     got = {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judged(pages, rules).collect()}
     assert {u: got[u] for u in urls} == urls
     assert judged(pages.limit(0), rules).count() == 0
+
+
+def test_verdicts_use_the_whole_url(spark):
+    deep = [(f"http://{v}.a.b.c.d.example.com/1/2/3/4/{s}?x=1&{q}", i) for i in range(40) for v, s, q in [("w", "good", "y=1"), ("w", "bad", "y=1"), ("w", "same", "y=a"), ("w", "same", "y=b")]]
+    rules = [Rule("block", "w.a.b.c.d.example.com/1/2/3/4/bad"), Rule("allow", "w.a.b.c.d.example.com/1/2/3/4/good")]
+    rules += [Rule("block", "spam.example.com/"), Rule("allow", "fine.example.com/")]
+    asked = [(f"http://{h}.example.com/p?id={i}&sort={s}", i) for i in range(40) for h, s in (("spam", "worst"), ("fine", "best"))]
+    asked += [("http://w.a.b.c.d.example.net/1/2/3/4/bad", 0), ("http://w.a.b.c.d.example.net/1/2/3/4/good", 0), ("http://other.net/?sort=worst", 0), ("http://other.net/?sort=best", 0)]
+    got = {r["url"]: (r["rule"], r["verdict"]) for r in judged(spark.createDataFrame(deep + asked, "url string, n long"), rules).collect()}
+    assert [got[u] for u, _ in asked[-4:]] == [(None, "block"), (None, "allow"), (None, "block"), (None, "allow")]
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    def record(kind, page, http, body):
+        block = http.encode() + b"\r\n\r\n" + body
+        return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Page-ID: {page}\r\nWARC-Payload-Digest: sha1:stated\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    (tmp_path / "in").mkdir()
+    records = record("request", 0, "GET / HTTP/1.1", b"") + record("response", 1, "HTTP/1.1 200 OK\r\ncontent-length:5", b"abcde") + record("response", 2, "HTTP/1.1 200 OK", b"xy") + record("revisit", 3, "HTTP/1.1 200 OK\r\nContent-Length: 7", b"")
+    (tmp_path / "in" / "a.warc").write_bytes(records)
+    got = sorted((r["page_id"], r["payload"], r["payload_bytes"], r["payload_digest"]) for r in read_archives(spark, str(tmp_path / "in")).collect())
+    assert got == [("1", b"abcde", 5, hashlib.sha1(b"abcde").hexdigest()), ("2", b"xy", 2, hashlib.sha1(b"xy").hexdigest()), ("3", None, 7, "stated")]
+
+
+def test_a_large_page(spark, tmp_path):
+    write_archives(spark.range(1).selectExpr("id as page_id", "'u' as url", "repeat('0123456789abcdef', 1000000) as html"), str(tmp_path / "warc"))
+    row = read_archives(spark, str(tmp_path / "warc")).head()
+    assert row["payload"] == b"0123456789abcdef" * 1_000_000
