@@ -2,9 +2,9 @@
 
 Documents are tokenized where they lie.  Their pieces are dealt into groups that
 are packed side by side, each by best-fit decreasing.  Dual feasible functions
-turn the lengths into a lower bound on the number of sequences; while there are
-more than that, the groups' sequences that are not full are opened, their
-pieces are dealt anew, so groups exchange documents, and packed again.
+turn a group's lengths into a lower bound on its number of sequences.  Groups
+that have more than that open their sequences that are not full; those pieces
+are dealt anew, so groups exchange documents, and packed again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from groundseg.llm.rows import staged
 from groundseg.llm.words import WHITE_SPACE, WordMemo, gathered, row_slices, utf8
@@ -114,53 +114,56 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def _bound(pieces: DataFrame, capacity: int) -> int:
-    counts = np.zeros(capacity + 1, np.int64)
-    for length, n in pieces.groupBy("length").count().collect():  # no more rows than the capacity
-        counts[length] = n
-    return least_bins(counts, capacity)
+def _sequences(packed: DataFrame) -> int:
+    return packed.where("offset = 0").count()
 
 
 def _packed_once(pieces: DataFrame, capacity: int, turn: int, rows: int) -> DataFrame:
-    """Every piece with a sequence of its group, its place, and how full the sequence is."""
+    """Every piece with a sequence of its group, its place, how full the sequence is, and whether its group has the fewest there can be."""
     groups = -(-rows // GROUP_PIECES) or 1
-    schema = StructType([*pieces.schema.fields, *(StructField(c, LongType()) for c in ("sequence_id", "offset", "filled"))])
+    schema = StructType([*pieces.schema.fields, *(StructField(c, LongType()) for c in ("sequence_id", "offset", "filled")), StructField("certified", BooleanType())])
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         length = table["length"].to_numpy()
         bins, offsets = best_fit(length, capacity)
         filled = np.bincount(bins, length).astype(np.int64)[bins]
         table = table.drop_columns(["__group"]).append_column("sequence_id", pa.array((turn << 56) + (key[0].as_py() << 28) + bins))
-        return table.append_column("offset", pa.array(offsets)).append_column("filled", pa.array(filled))
+        certified = bins.max() < least_bins(np.bincount(length, minlength=capacity + 1), capacity)
+        return table.append_column("offset", pa.array(offsets)).append_column("filled", pa.array(filled)).append_column("certified", pa.array(np.full(len(bins), certified)))
 
     # Any spread will do; rows are dealt by all their values, so repeated rows stay together and a retry deals alike.
     dealt = pieces.withColumn("__group", F.pmod(F.xxhash64(F.lit(turn), *pieces.columns), F.lit(groups)))
     return dealt.groupBy("__group").applyInArrow(pack, schema)
 
 
-def packed(pieces: DataFrame, capacity: int, turns: int = 4) -> DataFrame:
+def packed(pieces: DataFrame, capacity: int, least_gain: float = 0.001) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and their ``offset`` in it; sequences have no gaps and at most ``capacity`` ids.
 
     ``pieces`` has a ``length`` from 1 to ``capacity``; other columns are kept,
-    those with the added names replaced.
+    those with the added names replaced.  Groups exchange pieces until all are
+    certified or a turn saves less than ``least_gain`` of the opened sequences;
+    a turn that saves none is not taken.
     """
     # Only lengths are packed; ids and other columns move once, to where the pieces have gone.
     pieces = staged(pieces.drop("sequence_id", "offset", "filled", "__piece").withColumn("__piece", F.monotonically_increasing_id()), "pieces")
     waiting = pieces.select("__piece", "length")
-    columns, done, before = waiting.columns, [], None
-    for turn in range(turns):
-        rows = waiting.count()
-        out = staged(_packed_once(waiting, capacity, turn, rows), "packed")
-        bins = out.select("sequence_id").distinct().count()
-        if turn == turns - 1 or bins <= _bound(waiting, capacity) or (before is not None and bins >= before):
+    columns, done, opened, before, turn = waiting.columns, [], None, 0, 0
+    while True:
+        out = staged(_packed_once(waiting, capacity, turn, waiting.count()), "packed")
+        saved = before - _sequences(out)
+        if opened is not None and saved <= 0:
+            done.append(opened)
+            break
+        if opened is not None and saved < least_gain * before:
             done.append(out)
             break
-        done.append(out.where(F.col("filled") == capacity))
-        open_ = out.where(F.col("filled") < capacity)
-        before = open_.select("sequence_id").distinct().count()
-        waiting = open_.select(columns)
+        final = F.col("certified") | (F.col("filled") == capacity)
+        done.append(out.where(final))
+        opened, turn = out.where(~final), turn + 1
+        before, waiting = _sequences(opened), opened.select(columns)
+        if not before:
+            break
     result = done[0]
     for more in done[1:]:
         result = result.union(more)
     return pieces.join(result.select("__piece", "sequence_id", "offset"), "__piece").drop("__piece")
-

@@ -15,13 +15,13 @@ and chunk maps compose by adding: one prefix sum over a batch counts all texts.
 from __future__ import annotations
 
 import json
-import unicodedata
 from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from groundseg.llm.rows import with_columns
 from groundseg.llm.words import WHITE_SPACE, WordMemo, row_slices, run_sums, utf8
@@ -58,6 +58,7 @@ class Transducer:
         if model["type"] != "BPE" or not model["end_of_word_suffix"] or split.get("type") != "Split" or steps != ["NFC", "Replace", "Lowercase"]:
             raise ValueError("not a byte-level byte-pair tokenizer with word ends")
         self.end = model["end_of_word_suffix"]
+        self.plain = Tokenizer.from_str(source).normalizer.normalize_str
         self.words = regex.compile(split["pattern"]["Regex"])
         names = [regex.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = regex.compile("|".join(names)) if names else None
@@ -130,10 +131,9 @@ class Transducer:
             return len(parts) - 1 + sum(self.count(p) for p in parts if p)
         if chunk.isascii() and chunk.isprintable():
             return sum(map(self._word, self.words.findall(chunk.lower())))
-        # Each letter is lower-cased by itself: a final sigma is like any other.
-        chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+        # The library's own tables of letters: Python's can be of another Unicode version.
         letters = byte_letters()
-        return sum(self._word("".join([letters[b] for b in w.encode()])) for w in self.words.findall(chunk))
+        return sum(self._word("".join([letters[b] for b in w.encode()])) for w in self.words.findall(self.plain(chunk)))
 
 
 @lru_cache(maxsize=1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from groundseg.llm import packing
-from groundseg.llm.token_counts import token_counts
+from groundseg.llm.token_counts import Transducer, token_counts
 from groundseg.sources.files import read_table
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -39,6 +39,14 @@ def test_counts_equal_the_library(spark, data_root):
         assert r["n_bytes"] == len((r["text"] or "").encode())
 
 
+def test_every_letter_counts_as_in_the_library():
+    words = [f"a{chr(c)}B" for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000 and not chr(c).isspace()]
+    with open(FILE, encoding="utf-8") as file:
+        count = Transducer(file.read()).count
+    library = Tokenizer.from_file(FILE).encode_batch_fast(words, add_special_tokens=False)
+    assert [w for w, e in zip(words, library, strict=True) if count(w) != len(e.ids)] == []
+
+
 def test_pieces_join_to_the_librarys_ids(spark, data_root):
     library = Tokenizer.from_file(FILE)
     docs = frame(spark, data_root).withColumn("doc_id", F.monotonically_increasing_id()).persist()
