@@ -36,6 +36,9 @@ TERM = r"(?<![\p{L}\p{N}])\p{L}++(?![\p{L}\p{N}])"
 #: Characters of a text that are looked through to find a place in it.
 BLOCK = 1024
 
+#: Revealing terms that are looked up inside the texts at most; with more, all words are joined to them.
+SENT_TERMS = 2000
+
 _SPAN = "array<struct<start:bigint,rank:int,end:bigint,kind:string,value:string>>"
 
 
@@ -170,6 +173,13 @@ def revealing_terms(texts: DataFrame, least_contexts: int, threshold: float) ->
     return terms.join(scored, ["same", "count", "of_term"]).select("term", "disclosure")
 
 
+def _found(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """``known`` terms of each ``doc``; if they are few, only the texts' words among them become rows."""
+    terms = [r["term"] for r in known.select("term").limit(SENT_TERMS + 1).collect()]
+    words = F.filter("words", lambda w: w.isin(terms)) if len(terms) <= SENT_TERMS else F.col("words")
+    return texts.select("doc", F.explode(words).alias("term")).join(known, "term")
+
+
 def private_spans(docs: DataFrame, doc_id: str = "doc_id", least_contexts: int = 3, generalise: float = 0.95, remove: float = 0.99) -> DataFrame:
     """``docs`` with ``spans``: all personal data and revealing terms, sorted by start (``start``, ``rank``, ``end``, ``kind``).
 
@@ -179,7 +189,7 @@ def private_spans(docs: DataFrame, doc_id: str = "doc_id", least_contexts: int =
     docs = base_spans(docs.drop("spans"))
     texts = staged(_different_texts(docs), "different-texts")
     known = staged(revealing_terms(texts, least_contexts, generalise), "revealing-terms")
-    found = texts.select("doc", F.explode("words").alias("term")).join(known, "term").groupBy("doc")
+    found = _found(texts, known).groupBy("doc")
     secret = F.col("disclosure") >= remove
     found = found.agg(F.collect_list(F.when(secret, F.col("term"))).alias("__secret"), F.collect_list(F.when(~secret, F.col("term"))).alias("__term"))
     docs = docs.withColumn("__doc", _text_key()).join(found.withColumnRenamed("doc", "__doc"), "__doc", "left")
