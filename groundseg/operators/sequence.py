@@ -178,6 +178,16 @@ def neighbours(
     return d.drop(*drop)
 
 
+def running_total(df: DataFrame, key, order: Sequence[str], value: str, name: str, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to each row of its key's history, nulls counted as 0."""
+    keys = _keys(key)
+    d = _ensure_bucket(df, keys, order[0], bucket_seconds)
+    d = d.withColumn("_in", F.sum(value).over(_window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    summary = d.groupBy(*keys, BUCKET).agg(F.sum(value).alias("_sum")).select(*keys, BUCKET, F.sum("_sum").over(earlier).alias("_before"))
+    d = _join_carry(d, summary, keys)
+    return d.withColumn(name, F.coalesce("_in", F.lit(0)) + F.coalesce("_before", F.lit(0))).drop("_in", "_before")
+
 
 def nearest_values(df: DataFrame, key, order: Sequence[str], value: str, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``before`` and ``after``: the last non-null ``value`` up to each row and the first one from it on.

@@ -1,10 +1,10 @@
-"""Jobs on contacts between satellites and ground stations."""
+"""Jobs on orbits, and on contacts between satellites and ground stations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundseg.operators import contacts
+from groundseg.operators import contacts, period
 from groundseg.plans.ingest import ingest_rows
 from groundseg.session import ordered_bucket_seconds
 from groundseg.sources.files import read_table
@@ -31,6 +31,11 @@ def telemetry_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.outages(read_table(spark, data_dir, "telemetry_bronze"), read_table(spark, data_dir, "satellite_registry"), ordered_bucket_seconds(spark))
 
 
+def orbit_period_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every satellite's actual orbital period, and whether it has drifted from the registered one."""
+    return period.fitted_periods(_phases(spark, data_dir), read_table(spark, data_dir, "satellite_registry"), bucket_seconds=ordered_bucket_seconds(spark))
+
+
 #: Reference SQL (DuckDB) of the outages.
 TELEMETRY_OUTAGES_SQL = """
 WITH steps AS (
