@@ -108,7 +108,9 @@ def start_dedup_ingest(
     long a time the batch covers; records arriving days after their event time
     are still kept.
     The seen keys are a Parquet table next to the checkpoint, partitioned by
-    broker hour, so each batch reads only the last hours of it.  A batch and
+    broker hour, so each batch reads only the last hours of it.  Rows are brought
+    together by day or hour before they are written, so a batch that covers a
+    long time makes a few files for each, not one from every task.  A batch and
     its keys are written under its batch id with a dynamic overwrite, so a
     batch replayed after a failure replaces its own output and is not counted
     as already seen.
@@ -148,11 +150,13 @@ def start_dedup_ingest(
             new = new.withColumn("batch", F.lit(batch_id)).persist()
             (
                 new.select(*BRONZE_COLUMNS, utc_day("timestamp_utc").alias(DAY_COLUMN), "batch")
+                .hint("rebalance", DAY_COLUMN)
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
                 .partitionBy("batch", DAY_COLUMN).parquet(table_dir)
             )
             (
                 new.select(*keys, "seen_at", utc_hour(F.col("seen_at")).alias("hour"), "batch")
+                .hint("rebalance", "hour")
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("hour", "batch").parquet(seen_dir)
             )
