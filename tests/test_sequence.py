@@ -93,3 +93,18 @@ def test_sub_keys_clustered_on_leading_key(history):
     row_shuffles = [ln for ln in final.splitlines() if "REPARTITION_BY_COL" in ln and "ReusedExchange" not in ln]
     assert len(row_shuffles) == 1
     assert "hashpartitioning(sat#" in final and "hashpartitioning(sat#" in row_shuffles[0]
+
+
+def test_nearest_values_equal_plain_search_without_reading_on_to_the_end(spark):
+    start = dt.datetime(2026, 3, 2, tzinfo=UTC)
+    at = lambda i: start + dt.timedelta(minutes=7 * i)
+    known = {i for i in range(60) if i % 9 == 4 or 20 < i < 24}
+    rows = [("SAT", i, at(i), (at(i), i) if i in known else None) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, i int, at timestamp, v struct<at: timestamp, i: int>")
+    got = sequence.nearest_values(df, "k", ["at", "i"], "v")
+    for r in got.select("i", "before.i", "after.i").toDF("i", "before", "after").collect():
+        assert r.before == max((j for j in known if j <= r.i), default=None)
+        assert r.after == min((j for j in known if j >= r.i), default=None)
+    plan = got._jdf.queryExecution().optimizedPlan().toString().lower()
+    # Such a frame is read anew for every row, which takes time with the square of a busy hour's rows.
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
