@@ -102,3 +102,19 @@ def test_merge_leaves_no_repeated_key_on_any_day(spark, sf0001):
     catalog.upsert(spark, name, one, keys, ["partition"], staging_dir=new_work_dir(spark, "merge-test"))
     rows = catalog.scan(spark, name)
     assert rows.count() == rows.select(*keys).distinct().count() == read_table(spark, sf0001, "telemetry_bronze").select(*keys).distinct().count()
+
+
+def test_compaction_writes_days_side_by_side(spark, sf0001, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    name, setting, seen = tables.load_bronze(spark, sf0001), "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(setting), DataFrameWriter.parquet
+
+    def spy(self, *args, **options):
+        seen.append(int(spark.conf.get(setting)))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    catalog.compact(spark, name)
+    # With no file open beside another, Spark sorts all rows of a task by day before it writes them.
+    assert seen == [catalog.OPEN_DAYS] and spark.conf.get(setting) == before
