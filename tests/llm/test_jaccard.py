@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundseg.llm import jaccard
+from groundseg.llm.components import contracted
 from groundseg.llm.jaccard import Similarity, _folded, _wide_parity, one_of_each_group, similar_groups
 
 
@@ -86,3 +87,11 @@ def test_rows_of_one_id_are_judged_by_their_own_texts(spark):
     either = {(None, second), (None, second + " end")}  # neither has the smaller id
     assert len(left) == len(stay) and len(either & set(left)) == 1
     assert set(left) - either == set(stay) - either
+
+
+def test_contracted_links_are_stars_of_the_same_groups():
+    rng = np.random.default_rng(4)
+    path = rng.permutation(1000)
+    a, b = np.append(path[:-1], [2000, 2002]), np.append(path[1:], [2001, 2001])
+    node, root = contracted(a, b)
+    assert sorted(zip(node.tolist(), root.tolist(), strict=True)) == [*((n, 0) for n in range(1, 1000)), (2001, 2000), (2002, 2000)]
