@@ -70,3 +70,12 @@ def test_columns_give_the_windows_of_lined_up_contexts():
 
 def test_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_neighbouring_windows_of_a_common_core_are_one_run(spark):
+    w = repeats.Windows(40)
+    side, core = "abcdefghijklmnopqrstuvwxyz"[: w.starts - 1], "-" * w.core
+    contexts = [(1, 1, 1, side, core, side), (1, 2, 1, side, core, side[:5] + "?" * (w.starts - 6))]
+    frame = spark.createDataFrame(contexts, "core long, context long, n long, left string, middle string, right string")
+    frame = frame.selectExpr("core", "context", "n", *(f"cast({c} as binary) {c}" for c in ("left", "middle", "right")))
+    assert [r.runs for r in repeats._by_window(frame, w).collect()] == [[0, 6], [0, 6]]
