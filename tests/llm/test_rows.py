@@ -6,8 +6,7 @@ from groundseg.llm import rows
 from groundseg.llm.rows import with_columns
 
 
-def test_texts_are_worked_on_a_few_at_a_time(spark, monkeypatch):
-    monkeypatch.setattr(rows, "PIECE_BYTES", 3000)
-    docs = spark.createDataFrame([(i, "x" * 1000) for i in range(40)] + [(40, None)], "id long, text string").coalesce(1)
+def test_texts_are_worked_on_a_few_at_a_time(spark):
+    docs = spark.createDataFrame([(i,) for i in range(100)], "id long").coalesce(1).selectExpr("id", "if(id = 7, null, repeat('x', 100000)) as text")
     at_once = with_columns(docs, "rows long", lambda text: [[len(text)] * len(text)], keep=["id"]).collect()
-    assert sorted(r["id"] for r in at_once) == list(range(41)) and max(r["rows"] for r in at_once) <= 3
+    assert sorted(r["id"] for r in at_once) == list(range(100)) and max(r["rows"] for r in at_once) <= rows.PIECE_BYTES // 99_000
