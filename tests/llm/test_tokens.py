@@ -6,12 +6,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from groundseg.llm import packing
 from groundseg.llm.token_counts import Transducer, token_counts
+from groundseg.llm.words import gathered, utf8
 from groundseg.sources.files import read_table
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -59,6 +61,32 @@ def test_pieces_join_to_the_librarys_ids(spark, data_root):
     assert ids == {i: [*library.encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts.items()}
 
 
+def look_up(words, texts):
+    data, bounds = utf8(pa.array(texts))
+    starts, counts, at = words.look_up(data, bounds)
+    ids, ends = gathered(words.memo.values, starts, counts)
+    return [ids[ends[a] : ends[b]].tolist() for a, b in zip(at[:-1], at[1:], strict=True)]
+
+
+def test_capitals_and_signs_make_no_new_words_to_encode():
+    with open(FILE, encoding="utf-8") as file:
+        words = packing._WordIds(file.read())
+    look_up(words, ["house été 7", "House, HOUSE! (house) house--house Été. ÉTÉ, 77house"])
+    assert len(words.memo.slot) == len(["house", "été", "7", ",", "!", "(", ")", "--", "."])
+
+
+def test_parts_of_words_have_the_librarys_ids():
+    with open(FILE, encoding="utf-8") as file:
+        words = packing._WordIds(file.read())
+    rng = random.Random(5)
+    # Accents that stand alone are joined to the letter before them, some to capitals only and some to small letters only.
+    letters = [*"aehijstlvmdAEHIJSTLVMD''17.,;!=_éßÉÀ×÷ÿÞŒ中²\u0301\u0307\u0331\u0338\xa0\x85\x01 \n", "'s", "'LL", "endoftext", "<|", "|>"]
+    texts = ["".join(rng.choices(letters, k=rng.randint(1, 30))) for _ in range(20_000)]
+    library = Tokenizer.from_file(FILE).encode_batch_fast(texts, add_special_tokens=False)
+    got = [ids for i in range(0, len(texts), 50) for ids in look_up(words, texts[i : i + 50])]
+    assert [t for t, g, e in zip(texts, got, library, strict=True) if g != e.ids] == []
+
+
 @pytest.mark.parametrize("largest", [30, 100])
 def test_sequences_are_whole_and_few(spark, monkeypatch, largest):
     monkeypatch.setattr(packing, "GROUP_PIECES", 200)
