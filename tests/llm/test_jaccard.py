@@ -89,6 +89,15 @@ def test_rows_of_one_id_are_judged_by_their_own_texts(spark):
     assert set(left) - either == set(stay) - either
 
 
+def test_only_sets_in_pairs_are_moved_for_verification(spark, monkeypatch):
+    sets = spark.createDataFrame([(n, bytes(8)) for n in range(9)], "key long, tokens binary")
+    pairs = spark.createDataFrame([(5, 2), (7, 2)], "a long, b long")
+    keys = lambda: sorted(r["key"] for r in jaccard._in_pairs(sets, pairs).collect())
+    assert keys() == [2, 5, 7]
+    monkeypatch.setattr(jaccard, "BROADCAST_KEYS", 2)
+    assert keys() == list(range(9))
+
+
 def test_contracted_links_are_stars_of_the_same_groups():
     rng = np.random.default_rng(4)
     path = rng.permutation(1000)
